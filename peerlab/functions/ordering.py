@@ -18,27 +18,38 @@ def _blocked(df: DataFrame, seq: str, block_size: int) -> DataFrame:
     return df.withColumn("_block", F.floor(F.col(seq) / F.lit(block_size)).cast("long"))
 
 
-def rank_by_sequence(df: DataFrame, seq: str, name: str = "position",
-                     block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ascending ``seq`` order.
+def running_sum(df: DataFrame, seq: str, value: str, name: str,
+                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to this one in ``seq`` order.
 
-    ``seq`` must be a unique integer column. Rows are ranked inside blocks of
-    ``block_size`` sequence numbers; a prefix sum over per-block counts gives
-    each block its offset.
+    Rows are summed inside blocks of ``block_size`` sequence numbers, and a
+    prefix sum over one total per block gives each block its offset. Rows
+    sharing a ``seq`` are summed in an arbitrary but fixed order.
     """
     b = _blocked(df, seq, block_size)
-    offsets = (b.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = (b.groupBy("_block").agg(F.sum(value).alias("_n"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_block")
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
                .select("_block", "_offset"))
-    within = Window.partitionBy("_block").orderBy(seq)
+    within = (Window.partitionBy("_block").orderBy(seq)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (b.join(offsets, "_block")
-            .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
+            .withColumn(name, (F.col("_offset") + F.sum(value).over(within)).cast("long"))
             .drop("_block", "_offset"))
 
 
+def rank_by_sequence(df: DataFrame, seq: str, name: str = "position",
+                     block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ascending ``seq`` order.
+
+    ``seq`` must be a unique integer column.
+    """
+    return (running_sum(df.withColumn("_one", F.lit(1)), seq, "_one", name, block_size)
+            .drop("_one"))
+
+
 def previous_max(df: DataFrame, seq: str, value: str, name: str,
                  block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Add ``name``: the largest ``value`` among rows with a smaller ``seq``.
