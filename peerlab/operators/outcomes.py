@@ -50,6 +50,14 @@ def check_outcomes(checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> Data
     c = checks.select(F.col("id").alias("check_id"), "peer", "task", "date").distinct()
     joined = (c.join(review_summary(p2p), "check_id", "left")
               .join(autotest_summary(verter), "check_id", "left"))
+    return outcome_rows(joined)
+
+
+def outcome_rows(joined: DataFrame) -> DataFrame:
+    """Outcome per check from checks joined with both stage summaries.
+
+    A null ``verter_passed`` means the check has no valid autotest event.
+    """
     failed = F.coalesce(F.col("p2p_failed"), F.lit(False)) | F.coalesce(F.col("verter_failed"), F.lit(False))
     passed = (F.coalesce(F.col("p2p_passed"), F.lit(False))
               & (F.col("verter_passed").isNull() | F.col("verter_passed")))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlab.functions.iteration import cut_lineage
 from peerlab.functions.ordering import DEFAULT_BLOCK, rank_by_sequence
 from peerlab.operators.outcomes import check_outcomes
 from peerlab.schemas import REVIEW_STATES, VERDICTS
@@ -65,7 +66,7 @@ def _new_event_rows(accepted: DataFrame, after_id: int, block_size: int) -> Data
 
 
 def record_p2p_reviews(commands: DataFrame, open_reviews: DataFrame, max_check_id: int, max_p2p_id: int,
-                       block_size: int = DEFAULT_BLOCK) -> ReviewBatch:
+                       block_size: int = DEFAULT_BLOCK, materialize: bool = False) -> ReviewBatch:
     """Apply review commands ``(seq, checked, checker, task, status, date, time)`` in seq order.
 
     Per key (checked, task, checker) a Start is accepted when no review is open
@@ -110,6 +111,8 @@ def record_p2p_reviews(commands: DataFrame, open_reviews: DataFrame, max_check_i
     reason = (F.when(F.col("accepted"), F.lit(None).cast("string"))
               .when(is_start, F.lit("review_open")).otherwise(F.lit("no_open_review")))
     d = d.withColumn("check_id", target).withColumn("reason", reason)
+    if materialize:
+        d = cut_lineage(d)
     decisions = d.select("seq", "accepted", "reason", "check_id")
     starts = d.where(F.col("accepted") & is_start)
     new_checks = starts.select(F.col("check_id").alias("id"), F.col("checked").alias("peer"), "task", "date")
@@ -188,7 +191,13 @@ def record_autotests(commands: DataFrame, checks: DataFrame, p2p: DataFrame, max
                      as_coded: bool = False, block_size: int = DEFAULT_BLOCK) -> AutotestBatch:
     """Attach autotest commands ``(seq, checked, task, status, time)`` to each peer's
     latest check passed by peer review; commands with no such check are refused."""
-    d = (commands.join(autotest_targets(checks, p2p, as_coded), ["checked", "task"], "left")
+    return record_autotests_against(commands, autotest_targets(checks, p2p, as_coded), max_verter_id, block_size)
+
+
+def record_autotests_against(commands: DataFrame, targets: DataFrame, max_verter_id: int,
+                             block_size: int = DEFAULT_BLOCK) -> AutotestBatch:
+    """:func:`record_autotests` with precomputed :func:`autotest_targets`."""
+    d = (commands.join(targets, ["checked", "task"], "left")
          .withColumn("accepted", F.col("target").isNotNull())
          .withColumn("reason", F.when(F.col("accepted"), F.lit(None).cast("string"))
                      .otherwise(F.lit("no_p2p_success")))
@@ -240,10 +249,14 @@ def admit_xp(candidates: DataFrame, checks: DataFrame, p2p: DataFrame, verter: D
     Reasons, first that applies: unknown_check, unknown_task, null_amount,
     over_max, not_successful (as coded: only an explicit Failure).
     """
-    outcomes = check_outcomes(checks, p2p, verter).select("check_id", "task", "outcome",
-                                                          F.lit(True).alias("known_check"))
+    return judge_xp(candidates, check_outcomes(checks, p2p, verter), tasks, as_coded)
+
+
+def judge_xp(candidates: DataFrame, outcomes: DataFrame, tasks: DataFrame, as_coded: bool = False) -> DataFrame:
+    """:func:`admit_xp` against precomputed check outcomes."""
+    known = outcomes.select("check_id", "task", "outcome", F.lit(True).alias("known_check"))
     caps = tasks.select(F.col("title").alias("task"), "max_xp", F.lit(True).alias("known_task")).distinct()
-    j = candidates.distinct().join(outcomes, "check_id", "left").join(caps, "task", "left")
+    j = candidates.distinct().join(known, "check_id", "left").join(caps, "task", "left")
     refused = (F.col("outcome") == "Failure") if as_coded else (F.col("outcome") != "Success")
     reason = (F.when(F.col("known_check").isNull(), "unknown_check")
               .when(F.col("known_task").isNull(), "unknown_task")

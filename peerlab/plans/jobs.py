@@ -293,3 +293,18 @@ def prerequisite_cycles(spark: SparkSession, root: str) -> DataFrame:
 def recommendation_popularity(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return social.recommendation_popularity(t.recommendations, t.friends)
+
+
+# Writes over the stored tables
+def admit_xp(spark: SparkSession, root: str) -> DataFrame:
+    from peerlab.operators import writes
+
+    t = _t(spark, root)
+    return writes.admit_xp(t.xp, t.checks, t.p2p, t.verter, t.tasks)
+
+
+def admit_xp_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    from peerlab.operators import writes
+
+    t = _t(spark, root)
+    return writes.admit_xp(t.xp, t.checks, t.p2p, t.verter, t.tasks, as_coded=True)

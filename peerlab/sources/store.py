@@ -42,6 +42,11 @@ class VersionedStore:
         row = self._all(table, None).agg(F.max("version")).first()
         return None if row is None else row[0]
 
+    def latest_before(self, table: str, version: int) -> int | None:
+        """The highest stored version below ``version``."""
+        row = self._all(table, None).where(F.col("version") < int(version)).agg(F.max("version")).first()
+        return None if row is None else row[0]
+
     def version(self, table: str, version: int, schema: T.StructType | None = None) -> DataFrame:
         return self._all(table, schema).where(F.col("version") == int(version)).drop("version")
 
