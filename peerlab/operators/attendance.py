@@ -189,15 +189,19 @@ def campus_occupancy_hourly(time_tracking: DataFrame) -> DataFrame:
             .agg(F.count_distinct("peer").alias("peers_present")))
 
 
-def approx_daily_visitors(time_tracking: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct entering peers per day.
-
-    A sketch per day is merged across map tasks, so no task ever holds a day's
-    peers; repeated rows and repeated entries hash to the same register.
+def approx_daily_visitors(time_tracking: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct entering peers per day.
+
+    A DataSketches HLL sketch per day is built map-side and merged, so no task
+    ever holds a day's peers. While a day is small the sketch keeps exact
+    coupons, so small days come out exact. Large days have a relative standard
+    error of about 1.04 / sqrt(2^lg_config_k), 0.8% at the default. Repeated
+    rows and repeated entries of one peer hash to the same coupon.
     """
     return (time_tracking.where(F.col("state") == ENTRY)
             .groupBy(F.col("date").alias("day"))
-            .agg(F.approx_count_distinct("peer", rsd).cast("double").alias("visitors_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("peer", lg_config_k)).cast("double")
+                 .alias("visitors_estimate")))
 
 
 def approx_away_time_quantiles(time_tracking: DataFrame, accuracy: int = 10000) -> DataFrame:
