@@ -13,14 +13,16 @@ from peerlab.functions.columns import percent_half_up, percent_truncated, task_b
 from peerlab.operators.outcomes import check_outcomes, task_blocks
 
 
-def _check_keys(checks: DataFrame) -> DataFrame:
-    return checks.select(F.col("id").alias("check_id"), "peer", "task", "date").distinct()
+def _check_keys(checks: DataFrame, *columns: str) -> DataFrame:
+    """Distinct checks rows as ``check_id`` plus only the ``columns`` a report uses,
+    so the scan reads no other column."""
+    return checks.select(F.col("id").alias("check_id"), *(columns or ("peer", "task", "date"))).distinct()
 
 
 def passed_tasks_xp(xp: DataFrame, checks: DataFrame, peers: DataFrame) -> DataFrame:
     """Every XP award with the peer and task it was given for."""
     names = peers.select(F.col("nickname").alias("peer")).distinct()
-    return (xp.join(_check_keys(checks), "check_id")
+    return (xp.join(_check_keys(checks, "peer", "task"), "check_id")
             .join(names, "peer", "left_semi")
             .select("peer", "task", F.col("xp_amount").alias("xp")))
 
@@ -144,7 +146,7 @@ def birthday_checks_as_coded(peers: DataFrame, checks: DataFrame, p2p: DataFrame
                 .groupBy("check_id")
                 .agg(F.bool_or(F.col("state") == "Success").alias("ok"),
                      F.bool_or(F.col("state") == "Failure").alias("bad")))
-    judged = _on_birthday(_check_keys(checks), peers).join(verdicts, "check_id")
+    judged = _on_birthday(_check_keys(checks, "peer", "date"), peers).join(verdicts, "check_id")
     per_peer = judged.groupBy("peer").agg(F.bool_or("ok").alias("ok"), F.bool_or("bad").alias("bad"))
     c = (peers.select(F.col("nickname").alias("peer")).join(per_peer, "peer", "left")
          .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("ok", F.lit(False))).alias("s"),
@@ -159,7 +161,7 @@ def passed_two_not_third(xp: DataFrame, checks: DataFrame, task1: str = "C2_text
                          task2: str = "C3_string_lib+", task3: str = "DO1_linux_box") -> DataFrame:
     """Peers with XP for ``task1`` and ``task2`` but none for ``task3``."""
     t = F.col("task")
-    wanted = _check_keys(checks).where(t.isin(task1, task2, task3))
+    wanted = _check_keys(checks, "peer", "task").where(t.isin(task1, task2, task3))
     flags = (xp.select("check_id").join(wanted, "check_id").groupBy("peer")
              .agg(F.bool_or(t == task1).alias("a"), F.bool_or(t == task2).alias("b"),
                   F.bool_or(t == task3).alias("c")))
@@ -195,7 +197,7 @@ def lucky_days_as_coded(checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks:
     each XP row counted once per review Success event of its check."""
     approvals = p2p.where(F.col("state") == "Success").groupBy("check_id").agg(F.count(F.lit(1)).alias("events"))
     caps = tasks.select(F.col("title").alias("task"), "max_xp")
-    rows = (xp.join(_check_keys(checks).where(F.col("date").isNotNull()), "check_id")
+    rows = (xp.join(_check_keys(checks, "task", "date").where(F.col("date").isNotNull()), "check_id")
             .join(caps, "task")
             .where(F.col("xp_amount") * 5 >= F.col("max_xp") * 4)
             .join(approvals, "check_id"))
@@ -205,7 +207,7 @@ def lucky_days_as_coded(checks: DataFrame, p2p: DataFrame, xp: DataFrame, tasks:
 
 def top_xp_peer(xp: DataFrame, checks: DataFrame) -> DataFrame:
     """The one peer with the highest XP total; ties to the smallest name."""
-    totals = (xp.join(_check_keys(checks), "check_id").groupBy("peer")
+    totals = (xp.join(_check_keys(checks, "peer"), "check_id").groupBy("peer")
               .agg(F.coalesce(F.sum("xp_amount"), F.lit(0)).cast("long").alias("xp")))
     return totals.orderBy(F.desc("xp"), "peer").limit(1)
 
