@@ -1,13 +1,21 @@
 """Support for iterative jobs (graph walks, label propagation).
 
-Each round of an iterative job adds joins to the plan. Cutting the lineage with a
-reliable checkpoint keeps plans small and lets a lost executor recompute from
-the last checkpoint instead of from the first round. Checkpoints go to the
-shared folder the session names in ``spark.checkpoint.dir``.
+Each round of an iterative job adds joins to the plan. Cutting the lineage, by
+writing the round's result as a Parquet table and reading it back, keeps plans
+small. A lost executor then recomputes from the last written round instead of
+from the first. The tables go to the shared folder the session names in
+``spark.checkpoint.dir``.
+
+``DataFrame.checkpoint`` would also cut the lineage, but the checkpointed
+relation keeps the constraints of the plan it replaced. In a loop that joins a
+result with itself, those constraints double every round, and planning time
+grows with them. A table read back starts from a clean plan.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +37,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and return it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a new table under the checkpoint folder and return it read back."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/peerlab-rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

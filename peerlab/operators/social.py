@@ -63,33 +63,33 @@ def recommendation_popularity(recommendations: DataFrame, friends: DataFrame) ->
 def friend_circles(friends: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the friendship graph, named by their smallest member.
 
-    Min-label propagation with pointer jumping. Each round, every name takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    This converges in about log(diameter) rounds. Each round's labels are
-    checkpointed, and the loop stops when no label changed.
+    Label propagation with graph contraction. Each round, every name joins the
+    group of its smallest neighbour (or itself, if smaller), and the edges are
+    rewritten between groups. Edges inside a group vanish. A group's name is
+    always a member name at most its members', so the component's smallest name
+    survives every round. The edge list shrinks fast, usually in a handful of
+    rounds. ``rep`` follows each original name to its current group. Each
+    round is written out, which keeps the plan short.
     """
-    edges = friend_edges(friends)
-    labels = cut_lineage(
-        edges.groupBy("peer").agg(F.min(F.least("peer", "friend")).alias("label")))
+    both = friend_edges(friends)
+    rep = cut_lineage(both.select(F.col("peer").alias("name")).distinct()
+                      .withColumn("rep", F.col("name")))
+    edges = cut_lineage(both.where(F.col("peer") != F.col("friend")))
     for _ in range(max_rounds):
-        neighbour = (edges.join(labels.select(F.col("peer").alias("friend"), F.col("label").alias("nl")),
-                                "friend")
-                     .groupBy("peer").agg(F.min("nl").alias("nl")))
-        spread = (labels.join(neighbour, "peer")
-                  .select("peer", F.least("label", "nl").alias("label")))
-        jumped = (spread.join(spread.select(F.col("peer").alias("label"), F.col("label").alias("l2")),
-                              "label", "left")
-                  .select("peer", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "peer")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        if edges.limit(1).count() == 0:
             break
+        low = (edges.groupBy("peer").agg(F.min("friend").alias("m"))
+               .select("peer", F.least("peer", "m").alias("m")))
+        edges = cut_lineage(
+            edges.join(low, "peer").join(low.select(F.col("peer").alias("friend"), F.col("m").alias("m2")), "friend")
+            .where(F.col("m") != F.col("m2"))
+            .select(F.col("m").alias("peer"), F.col("m2").alias("friend")).distinct())
+        rep = cut_lineage(rep.join(low.select(F.col("peer").alias("rep"), "m"), "rep", "left")
+                          .select("name", F.coalesce("m", "rep").alias("rep")))
     else:
         raise RuntimeError(f"friend circles did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("circle_size"))
-    return labels.join(sizes, "label").select("peer", F.col("label").alias("circle"), "circle_size")
+    sizes = rep.groupBy("rep").agg(F.count(F.lit(1)).alias("circle_size"))
+    return rep.join(sizes, "rep").select(F.col("name").alias("peer"), F.col("rep").alias("circle"), "circle_size")
 
 
 FRIEND_EDGES_SQL = """
