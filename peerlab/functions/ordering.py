@@ -8,7 +8,7 @@ the small global window that turns block totals into offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 20
@@ -19,12 +19,13 @@ def _blocked(df: DataFrame, seq: str, block_size: int) -> DataFrame:
 
 
 def running_sum(df: DataFrame, seq: str, value: str, name: str,
-                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                block_size: int = DEFAULT_BLOCK, order: list[str] | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows up to this one in ``seq`` order.
 
     Rows are summed inside blocks of ``block_size`` sequence numbers, and a
-    prefix sum over one total per block gives each block its offset. Rows
-    sharing a ``seq`` are summed in an arbitrary but fixed order.
+    prefix sum over one total per block gives each block its offset. ``order``
+    (default ``[seq]``) orders rows inside a block; it must start with ``seq``
+    and make the order total.
     """
     b = _blocked(df, seq, block_size)
     offsets = (b.groupBy("_block").agg(F.sum(value).alias("_n"))
@@ -33,7 +34,7 @@ def running_sum(df: DataFrame, seq: str, value: str, name: str,
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
                .select("_block", "_offset"))
-    within = (Window.partitionBy("_block").orderBy(seq)
+    within = (Window.partitionBy("_block").orderBy(*(order or [seq]))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (b.join(offsets, "_block")
             .withColumn(name, (F.col("_offset") + F.sum(value).over(within)).cast("long"))
@@ -66,3 +67,33 @@ def previous_max(df: DataFrame, seq: str, value: str, name: str,
     return (b.join(before, "_block")
             .withColumn(name, F.greatest(F.col("_before"), F.max(value).over(within)))
             .drop("_block", "_before"))
+
+
+def prior_per_key(df: DataFrame, keys: list[str], seq: str, specs: dict[str, tuple[Column, str]],
+                  block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add, per spec ``name: (value, how)``, the ``how`` ("sum" or "max") of ``value``
+    over the earlier rows (smaller ``seq``) of the same key.
+
+    A key's rows are cut into blocks of ``block_size`` sequence numbers. Each
+    (key, block) is one window partition, and a window over one summary row per
+    (key, block) carries the earlier blocks' totals. So a key holding a large
+    share of all rows still spreads over many tasks. ``max`` over
+    ``struct(seq, x)`` gives the last earlier ``x``. "sum" is 0 and "max" null
+    when there is no earlier row.
+    """
+    agg = {"sum": F.sum, "max": F.max}
+    b = _blocked(df, seq, block_size)
+    inner = Window.partitionBy(*keys, "_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    outer = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    for name, (value, how) in specs.items():
+        b = b.withColumn(f"_v_{name}", value).withColumn(f"_in_{name}", agg[how](f"_v_{name}").over(inner))
+    summary = b.groupBy(*keys, "_block").agg(*(agg[how](f"_v_{name}").alias(f"_blk_{name}")
+                                               for name, (_, how) in specs.items()))
+    summary = summary.select(*keys, "_block", *(agg[how](f"_blk_{name}").over(outer).alias(f"_before_{name}")
+                                                for name, (_, how) in specs.items()))
+    out = b.join(summary, [*keys, "_block"])
+    for name, (_, how) in specs.items():
+        inn, bef = F.col(f"_in_{name}"), F.col(f"_before_{name}")
+        combined = (F.coalesce(inn, F.lit(0)) + F.coalesce(bef, F.lit(0))) if how == "sum" else F.greatest(inn, bef)
+        out = out.withColumn(name, combined).drop(f"_v_{name}", f"_in_{name}", f"_before_{name}")
+    return out.drop("_block")

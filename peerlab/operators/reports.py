@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlab.functions.columns import percent_half_up, percent_truncated, task_block
+from peerlab.functions.columns import percent_half_up, percent_truncated, seconds_of_day, task_block
+from peerlab.functions.ordering import running_sum
 from peerlab.operators.outcomes import check_outcomes, task_blocks
 
 
@@ -169,11 +170,15 @@ def passed_two_not_third(xp: DataFrame, checks: DataFrame, task1: str = "C2_text
 
 
 def lucky_days(checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFrame,
-               tasks: DataFrame, n: int = 3) -> DataFrame:
+               tasks: DataFrame, n: int = 3, block_seconds: int = 60) -> DataFrame:
     """Days with at least ``n`` consecutive successful checks at 80% or more of max XP.
 
-    Gaps and islands: per day in (start_time, check_id) order, a running count
-    of non-qualifying checks numbers the runs, and each run is counted.
+    Gaps and islands without a window per day. In the global order
+    (date, start_time, check_id), a running count of non-qualifying checks gives
+    every run of qualifying checks its own number, so runs are counted per
+    (date, number). The running count is taken in blocks of ``block_seconds``
+    of event time (``functions.ordering``), so even a day holding most checks
+    is spread over many tasks.
     """
     decided = (check_outcomes(checks, p2p, verter)
                .where(F.col("date").isNotNull() & F.col("start_time").isNotNull()
@@ -183,11 +188,11 @@ def lucky_days(checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFra
     rows = decided.join(best, "check_id", "left").join(caps, "task", "left")
     qualifies = F.coalesce((F.col("outcome") == "Success") & (F.col("best") * 5 >= F.col("max_xp") * 4),
                            F.lit(False))
-    order = Window.partitionBy("date").orderBy("start_time", "check_id")
-    runs = (rows.withColumn("q", qualifies)
-            .withColumn("run", F.sum(F.when(F.col("q"), 0).otherwise(1)).over(order))
-            .where("q")
-            .groupBy("date", "run").count())
+    at = (F.unix_date("date").cast("long") * 86400 + seconds_of_day("start_time")).alias("at")
+    marked = rows.select("date", "check_id", at, qualifies.alias("q"),
+                         F.when(qualifies, 0).otherwise(1).alias("breaks"))
+    numbered = running_sum(marked, "at", "breaks", "run", block_seconds, order=["at", "check_id"])
+    runs = numbered.where("q").groupBy("date", "run").count()
     return runs.where(F.col("count") >= n).select(F.col("date").alias("day")).distinct()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlab.functions.iteration import cut_lineage
-from peerlab.functions.ordering import DEFAULT_BLOCK, rank_by_sequence
+from peerlab.functions.ordering import DEFAULT_BLOCK, prior_per_key, rank_by_sequence
 from peerlab.operators.outcomes import check_outcomes
 from peerlab.schemas import REVIEW_STATES, VERDICTS
 from peerlab.sources.store import VersionedStore
@@ -66,7 +66,7 @@ def _new_event_rows(accepted: DataFrame, after_id: int, block_size: int) -> Data
 
 
 def record_p2p_reviews(commands: DataFrame, open_reviews: DataFrame, max_check_id: int, max_p2p_id: int,
-                       block_size: int = DEFAULT_BLOCK, materialize: bool = False) -> ReviewBatch:
+                       block_size: int = DEFAULT_BLOCK) -> ReviewBatch:
     """Apply review commands ``(seq, checked, checker, task, status, date, time)`` in seq order.
 
     Per key (checked, task, checker) a Start is accepted when no review is open
@@ -77,27 +77,29 @@ def record_p2p_reviews(commands: DataFrame, open_reviews: DataFrame, max_check_i
     While stored open reviews remain (a running count of verdicts below their
     number), Starts are refused and verdicts close them, most recent first.
     New checks get ids after ``max_check_id`` in seq order, new events ids
-    after ``max_p2p_id``.
+    after ``max_p2p_id``. The earlier-rows-of-the-key values come from
+    :func:`~peerlab.functions.ordering.prior_per_key`, so one busy key does not
+    land in a single task. The accepted commands and the decisions are written
+    to the checkpoint folder once, and every output reads them from there.
     """
     stored = (open_reviews
               .withColumn("open_rank", F.row_number().over(
                   Window.partitionBy(*REVIEW_KEY).orderBy(F.desc("check_id")))))
     held = stored.groupBy(*REVIEW_KEY).agg(F.count(F.lit(1)).alias("held"))
-    by_key = Window.partitionBy(*REVIEW_KEY).orderBy("seq")
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     is_start = F.col("status") == "Start"
-    cmd = (commands.join(held, REVIEW_KEY, "left")
-           .withColumn("held", F.coalesce("held", F.lit(0)))
-           .withColumn("prior_verdicts",
-                       F.coalesce(F.sum(F.when(is_start, 0).otherwise(1)).over(before), F.lit(0)))
-           .withColumn("prev", F.lag("status").over(by_key)))
+    cmd = prior_per_key(
+        commands.join(held, REVIEW_KEY, "left").withColumn("held", F.coalesce("held", F.lit(0))),
+        REVIEW_KEY, "seq",
+        {"prior_verdicts": (F.when(is_start, 0).otherwise(1), "sum"),
+         "prev_event": (F.struct(F.col("seq"), F.col("status")), "max")}, block_size)
     draining = F.col("prior_verdicts") < F.col("held")
-    prev_closed = F.col("prev").isNull() | (F.col("prev") != "Start")
+    prev = F.col("prev_event.status")
+    prev_closed = prev.isNull() | (prev != "Start")
     accepted = F.when(draining, ~is_start).when(is_start, prev_closed).otherwise(~prev_closed)
-    cmd = (cmd.withColumn("accepted", accepted)
-           .withColumn("opened_by", F.last(F.when(F.col("accepted") & is_start, F.col("seq")), True).over(before))
-           .withColumn("closes_rank", F.when(draining & ~is_start, F.col("prior_verdicts") + 1))
-           .withColumn("draining", draining))
+    cmd = cut_lineage(cmd.withColumn("accepted", accepted).withColumn("draining", draining))
+    cmd = (prior_per_key(cmd, REVIEW_KEY, "seq",
+                         {"opened_by": (F.when(F.col("accepted") & is_start, F.col("seq")), "max")}, block_size)
+           .withColumn("closes_rank", F.when(F.col("draining") & ~is_start, F.col("prior_verdicts") + 1)))
     new_ids = (_new_event_rows(cmd.where(F.col("accepted") & is_start).select("seq"), max_check_id, block_size)
                .select("seq", F.col("id").alias("start_id")))
     reopened = new_ids.select(F.col("seq").alias("opened_by"), F.col("start_id").alias("reopen_id"))
@@ -111,8 +113,7 @@ def record_p2p_reviews(commands: DataFrame, open_reviews: DataFrame, max_check_i
     reason = (F.when(F.col("accepted"), F.lit(None).cast("string"))
               .when(is_start, F.lit("review_open")).otherwise(F.lit("no_open_review")))
     d = d.withColumn("check_id", target).withColumn("reason", reason)
-    if materialize:
-        d = cut_lineage(d)
+    d = cut_lineage(d)
     decisions = d.select("seq", "accepted", "reason", "check_id")
     starts = d.where(F.col("accepted") & is_start)
     new_checks = starts.select(F.col("check_id").alias("id"), F.col("checked").alias("peer"), "task", "date")
@@ -138,9 +139,8 @@ def record_p2p_reviews_as_coded(commands: DataFrame, checks: DataFrame, max_chec
     latest = (checks.groupBy(F.col("peer").alias("checked"), "task")
               .agg(F.max("id").alias("stored_id")))
     is_start = F.col("status") == "Start"
-    before = Window.partitionBy("checked", "task").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    cmd = (commands.join(latest, ["checked", "task"], "left")
-           .withColumn("opened_by", F.last(F.when(is_start, F.col("seq")), True).over(before)))
+    cmd = prior_per_key(commands.join(latest, ["checked", "task"], "left"), ["checked", "task"], "seq",
+                        {"opened_by": (F.when(is_start, F.col("seq")), "max")}, block_size)
     new_ids = (_new_event_rows(cmd.where(is_start).select("seq"), max_check_id, block_size)
                .select("seq", F.col("id").alias("start_id")))
     reopened = new_ids.select(F.col("seq").alias("opened_by"), F.col("start_id").alias("reopen_id"))

@@ -112,7 +112,7 @@ def start_review_events(p2p_commands: DataFrame, verter_commands: DataFrame, sto
         opened = store.version("open_reviews", store.latest_before("open_reviews", batch_id))
         batch = cut_lineage(batch)
         reviews = writes.record_p2p_reviews(batch.where(F.col("kind") == "p2p"), opened,
-                                            int(ids["checks"]), int(ids["p2p"]), materialize=True)
+                                            int(ids["checks"]), int(ids["p2p"]))
         autotests = writes.record_autotests_against(batch.where(F.col("kind") == "verter"), targets,
                                                     int(ids["verter"]))
         tests = cut_lineage(autotests.new_verter)
