@@ -170,7 +170,7 @@ def passed_two_not_third(xp: DataFrame, checks: DataFrame, task1: str = "C2_text
 
 
 def lucky_days(checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFrame,
-               tasks: DataFrame, n: int = 3, block_seconds: int = 60) -> DataFrame:
+               tasks: DataFrame, n: int = 3, block_seconds: int = 3600) -> DataFrame:
     """Days with at least ``n`` consecutive successful checks at 80% or more of max XP.
 
     Gaps and islands without a window per day. In the global order

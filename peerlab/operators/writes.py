@@ -146,9 +146,10 @@ def record_p2p_reviews_as_coded(commands: DataFrame, checks: DataFrame, max_chec
     reopened = new_ids.select(F.col("seq").alias("opened_by"), F.col("start_id").alias("reopen_id"))
     d = cmd.join(new_ids, "seq", "left").join(reopened, "opened_by", "left")
     target = F.when(is_start, F.col("start_id")).otherwise(F.coalesce("reopen_id", "stored_id"))
-    d = (d.withColumn("check_id", target)
-         .withColumn("accepted", F.col("check_id").isNotNull())
-         .withColumn("reason", F.when(F.col("accepted"), F.lit(None).cast("string")).otherwise(F.lit("no_check"))))
+    d = cut_lineage(d.withColumn("check_id", target)
+                    .withColumn("accepted", F.col("check_id").isNotNull())
+                    .withColumn("reason", F.when(F.col("accepted"), F.lit(None).cast("string"))
+                                .otherwise(F.lit("no_check"))))
     starts = d.where(is_start)
     new_p2p = (_new_event_rows(d.where("accepted").select("seq", "check_id", "checker", "status", "time"),
                                max_p2p_id, block_size)
