@@ -134,3 +134,13 @@ SELECT title AS task, 0 AS prev_count FROM tasks WHERE parent_task IS NULL
 UNION ALL
 SELECT f.task, CAST(f.depth AS INTEGER) FROM f JOIN tasks r ON r.title = f.top AND r.parent_task IS NULL
 """
+
+
+def next_available_tasks_sql(from_outcomes: str) -> str:
+    """Reference SQL (DuckDB) of :func:`next_available_tasks`; pairs every peer
+    with every task, which only suits small test tables."""
+    return f"""WITH o AS ({from_outcomes}),
+passed AS (SELECT DISTINCT peer, task FROM o WHERE outcome = 'Success' AND peer IN (SELECT nickname FROM peers))
+SELECT DISTINCT p.nickname AS peer, t.title AS task FROM peers p, tasks t
+WHERE (p.nickname, t.title) NOT IN (SELECT peer, task FROM passed)
+  AND (t.parent_task IS NULL OR (p.nickname, t.parent_task) IN (SELECT peer, task FROM passed))"""

@@ -306,3 +306,19 @@ def commit_xp(store: VersionedStore, batch_id: int, decisions: DataFrame) -> Non
     """Append accepted awards to ``xp`` and refused ones, with reasons, to ``xp_rejects``."""
     store.write("xp", decisions.where("accepted").select("id", "check_id", "xp_amount"), batch_id)
     store.write("xp_rejects", decisions.where(~F.col("accepted")), batch_id)
+
+
+def admit_xp_sql(from_outcomes: str, as_coded: bool = False) -> str:
+    """Reference SQL (DuckDB) of :func:`admit_xp` over the stored xp table."""
+    refused = "o.outcome = 'Failure'" if as_coded else "o.outcome <> 'Success'"
+    return f"""WITH o AS ({from_outcomes}),
+r AS (SELECT x.id, x.check_id, x.xp_amount,
+             CASE WHEN o.check_id IS NULL THEN 'unknown_check'
+                  WHEN t.title IS NULL THEN 'unknown_task'
+                  WHEN x.xp_amount IS NULL THEN 'null_amount'
+                  WHEN x.xp_amount > t.max_xp THEN 'over_max'
+                  WHEN {refused} THEN 'not_successful' END AS reason
+      FROM (SELECT DISTINCT * FROM xp) x
+      LEFT JOIN o ON o.check_id = x.check_id
+      LEFT JOIN (SELECT DISTINCT title, max_xp FROM tasks) t ON t.title = o.task)
+SELECT id, check_id, xp_amount, reason IS NULL AS accepted, reason FROM r"""

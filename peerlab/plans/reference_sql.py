@@ -7,7 +7,8 @@ compare the rows.
 
 from __future__ import annotations
 
-from peerlab.operators import attendance, curriculum, ledger, outcomes, progress, reports, social, validation
+from peerlab.operators import (attendance, curriculum, ledger, outcomes, progress, reports, social,
+                               validation, writes)
 
 _O = outcomes.CHECK_OUTCOMES_SQL
 _BLOCK = reports.block_sql(_O)
@@ -69,4 +70,7 @@ REFERENCE_SQL: dict[str, str] = {
     "task_ancestors": curriculum.TASK_ANCESTORS_SQL,
     "prerequisite_cycles": curriculum.PREREQUISITE_CYCLES_SQL,
     "recommendation_popularity": social.RECOMMENDATION_POPULARITY_SQL,
+    "admit_xp": writes.admit_xp_sql(_O),
+    "admit_xp_as_coded": writes.admit_xp_sql(_O, as_coded=True),
+    "next_available_tasks": curriculum.next_available_tasks_sql(_O),
 }
