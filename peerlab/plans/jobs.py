@@ -7,10 +7,15 @@ so Catalyst sees the whole query and prunes columns and filters down to the scan
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerlab.operators import (attendance, curriculum, ledger, outcomes, progress, reports, social,
                                validation)
+from peerlab.plans.workspace import run_folder
+from peerlab.sources.store import VersionedStore
 from peerlab.sources.tables import SchoolTables
 
 
@@ -67,14 +72,32 @@ def prerequisite_violations(spark: SparkSession, root: str) -> DataFrame:
     return validation.prerequisite_violations(t.checks, t.tasks, t.p2p, t.verter)
 
 
-def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    summary, _ = validation.quarantine_bad_rows(_t(spark, root).all())
-    return summary
-
-
-def dedupe_event_feeds(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    summary, _ = validation.dedupe_event_feeds(t.p2p, t.time_tracking)
+def quarantine_bad_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write each table's clean and quarantined rows to ``target`` (default: a new run
+    folder) and return the per-table counts, read back from what was written."""
+    _, splits = validation.quarantine_bad_rows(_t(spark, root).all())
+    store = VersionedStore(spark, target or run_folder(spark, "quarantine_bad_rows"))
+    counts = []
+    for name, (clean, quarantined) in splits.items():
+        store.write(f"clean_{name}", clean, 1)
+        store.write(f"quarantine_{name}", quarantined, 1)
+        kept = store.version(f"clean_{name}", 1, clean.schema).select(F.lit(1).alias("k"), F.lit(0).alias("q"))
+        held = (store.version(f"quarantine_{name}", 1, quarantined.schema)
+                .select(F.lit(0).alias("k"), F.lit(1).alias("q")))
+        counts.append(kept.unionByName(held)
+                      .agg(F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("rows_kept"),
+                           F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("rows_quarantined"))
+                      .select(F.lit(name).alias("table_name"), "rows_kept", "rows_quarantined"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def dedupe_event_feeds(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write deduplicated ``p2p`` and ``time_tracking`` to ``target`` and return the counts."""
+    t = _t(spark, root)
+    summary, clean = validation.dedupe_event_feeds(t.p2p, t.time_tracking)
+    store = VersionedStore(spark, target or run_folder(spark, "dedupe_event_feeds"))
+    for name, df in clean.items():
+        store.write(name, df, 1)
     return summary
 
 
@@ -91,9 +114,13 @@ def points_change_from_net(spark: SparkSession, root: str) -> DataFrame:
     return ledger.points_change_from_net(_t(spark, root).transferred_points)
 
 
-def rebuild_ledger(spark: SparkSession, root: str) -> DataFrame:
+def rebuild_ledger(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the rebuilt ledger as a new version of ``transferred_points`` under ``target``
+    (default: a new run folder) and return it as stored."""
     t = _t(spark, root)
-    return ledger.rebuild_ledger(t.p2p, t.checks)
+    store = VersionedStore(spark, target or run_folder(spark, "rebuild_ledger"))
+    store.write("transferred_points", ledger.rebuild_ledger(t.p2p, t.checks), 1)
+    return store.version("transferred_points", 1)
 
 
 def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlab.functions.iteration import cut_lineage
 from peerlab.operators import writes
 from peerlab.operators.outcomes import check_outcomes, outcome_rows
-from peerlab.schemas import REVIEW_STATES
+from peerlab.schemas import REVIEW_STATES, XP
 from peerlab.sources.store import VersionedStore
 from peerlab.streaming.io import KeyedChangelog
 
@@ -72,9 +73,11 @@ def start_admit_xp(xp_stream: DataFrame, checks: DataFrame, p2p: DataFrame, vert
 
 def admitted_xp(store: VersionedStore) -> DataFrame:
     """Every award judged so far: ``(id, check_id, xp_amount, accepted, reason)``."""
-    ok = (store.log("xp").select("id", "check_id", "xp_amount", F.lit(True).alias("accepted"),
-                                 F.lit(None).cast("string").alias("reason")))
-    return ok.unionByName(store.log("xp_rejects").select("id", "check_id", "xp_amount", "accepted", "reason"))
+    judged = T.StructType(XP.fields + [T.StructField("accepted", T.BooleanType()),
+                                       T.StructField("reason", T.StringType())])
+    ok = (store.log("xp", XP).select("id", "check_id", "xp_amount", F.lit(True).alias("accepted"),
+                                     F.lit(None).cast("string").alias("reason")))
+    return ok.unionByName(store.log("xp_rejects", judged).select("id", "check_id", "xp_amount", "accepted", "reason"))
 
 
 COMMAND_COLUMNS = ["kind", "seq", "checked", "checker", "task", "status", "date", "time"]
