@@ -37,8 +37,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a new table under the checkpoint folder and return it read back."""
+    """Write ``df`` as a new table under the checkpoint folder and return it read back.
+
+    ``release`` removes the table once nothing reads it any more.
+    """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/peerlab-rounds/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._round_path = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables made by ``cut_lineage``; other DataFrames are left alone.
+
+    Call it only when no result still to be computed reads the table.
+    """
+    for table in tables:
+        path = table.__dict__.pop("_round_path", None)
+        if path:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

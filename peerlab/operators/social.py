@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlab.functions.iteration import cut_lineage
+from peerlab.functions.components import connected_components
 
 
 def friend_edges(friends: DataFrame) -> DataFrame:
@@ -60,36 +60,17 @@ def recommendation_popularity(recommendations: DataFrame, friends: DataFrame) ->
                  F.count_if(F.coalesce(F.col("is_friend"), F.lit(False))).alias("friend_recommenders")))
 
 
-def friend_circles(friends: DataFrame, max_rounds: int = 200) -> DataFrame:
+def friend_circles(friends: DataFrame) -> DataFrame:
     """Connected components of the friendship graph, named by their smallest member.
 
-    Label propagation with graph contraction. Each round, every name joins the
-    group of its smallest neighbour (or itself, if smaller), and the edges are
-    rewritten between groups. Edges inside a group vanish. A group's name is
-    always a member name at most its members', so the component's smallest name
-    survives every round. The edge list shrinks fast, usually in a handful of
-    rounds. ``rep`` follows each original name to its current group. Each
-    round is written out, which keeps the plan short.
+    Peers whose only friend is themselves form a circle of one.
     """
-    both = friend_edges(friends)
-    rep = cut_lineage(both.select(F.col("peer").alias("name")).distinct()
-                      .withColumn("rep", F.col("name")))
-    edges = cut_lineage(both.where(F.col("peer") != F.col("friend")))
-    for _ in range(max_rounds):
-        if edges.limit(1).count() == 0:
-            break
-        low = (edges.groupBy("peer").agg(F.min("friend").alias("m"))
-               .select("peer", F.least("peer", "m").alias("m")))
-        edges = cut_lineage(
-            edges.join(low, "peer").join(low.select(F.col("peer").alias("friend"), F.col("m").alias("m2")), "friend")
-            .where(F.col("m") != F.col("m2"))
-            .select(F.col("m").alias("peer"), F.col("m2").alias("friend")).distinct())
-        rep = cut_lineage(rep.join(low.select(F.col("peer").alias("rep"), "m"), "rep", "left")
-                          .select("name", F.coalesce("m", "rep").alias("rep")))
-    else:
-        raise RuntimeError(f"friend circles did not converge in {max_rounds} rounds")
-    sizes = rep.groupBy("rep").agg(F.count(F.lit(1)).alias("circle_size"))
-    return rep.join(sizes, "rep").select(F.col("name").alias("peer"), F.col("rep").alias("circle"), "circle_size")
+    linked = connected_components(friends, "peer_1", "peer_2")
+    names = friend_edges(friends).select("peer").distinct()
+    circles = (names.join(linked.withColumnRenamed("node", "peer"), "peer", "left")
+               .select("peer", F.coalesce("component", "peer").alias("circle")))
+    sizes = circles.groupBy("circle").agg(F.count(F.lit(1)).alias("circle_size"))
+    return circles.join(sizes, "circle").select("peer", "circle", "circle_size")
 
 
 FRIEND_EDGES_SQL = """
