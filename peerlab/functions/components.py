@@ -46,8 +46,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
                                  F.sum(F.xxhash64("v", "u").cast("decimal(20,0)"))).first())
         if mark == seen or mark[0] == 0:
             roots = current.select(F.col("v").alias("node")).distinct()
-            return (current.select(F.col("u").alias("node"), F.col("v").alias("component"))
-                    .unionByName(roots.withColumn("component", F.col("node"))))
+            found = (current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                     .unionByName(roots.withColumn("component", F.col("node"))))
+            found._round_path = current._round_path  # lets the caller release it
+            return found
         seen = mark
         following = cut_lineage(_link_smaller(_link_larger(current)))
         release(current)
