@@ -73,6 +73,12 @@ def rebuild_ledger(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     return pair_counts(finished, "points_amount")
 
 
+def as_stored(ledger: DataFrame) -> DataFrame:
+    """A ledger in the stored table's form: ids that are unique within it, and its number type."""
+    return ledger.select((F.monotonically_increasing_id() + 1).alias("id"), "checking_peer", "checked_peer",
+                         F.col("points_amount").cast("int").alias("points_amount"))
+
+
 def started_ledger(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     """The ledger as the number of started reviews per pair."""
     started = review_events(p2p, checks).where(F.col("state") == "Start")
@@ -114,6 +120,19 @@ def mutual_review_pairs(p2p: DataFrame, checks: DataFrame) -> DataFrame:
             .select("peer_a", "peer_b", F.col("a_reviewed_b").cast("long"), F.col("b_reviewed_a").cast("long")))
 
 
+def reviewer_balance(p2p: DataFrame, checks: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Reviews started by each peer minus those started of the peer's own checks, both days included."""
+    dated = (checks.where(F.col("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+             .select(F.col("id").alias("check_id"), F.col("peer").alias("received_by")).distinct())
+    pairs = (p2p.where(F.col("state") == "Start").distinct().join(dated, "check_id")
+             .groupBy("checking_peer", "received_by").agg(F.count(F.lit(1)).alias("n")))
+    sides = F.array(F.struct(F.col("checking_peer").alias("peer"), F.col("n").alias("given"), F.lit(0).cast("long").alias("received")),
+                    F.struct(F.col("received_by").alias("peer"), F.lit(0).cast("long").alias("given"), F.col("n").alias("received")))
+    return (pairs.select(F.inline(sides)).where(F.col("peer").isNotNull())
+            .groupBy("peer").agg(F.sum("given").alias("given"), F.sum("received").alias("received"))
+            .withColumn("balance", F.col("given") - F.col("received")))
+
+
 NET_TRANSFERS_SQL = """
 SELECT a.checking_peer AS peer1, a.checked_peer AS peer2,
        CAST(a.points_amount - coalesce(b.points_amount, 0) AS BIGINT) AS points_amount

@@ -6,7 +6,7 @@ row per peer, task or check and a busy peer cannot skew them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlab.functions.columns import fraction, seconds_of_day, task_block
@@ -191,6 +191,26 @@ FROM (SELECT DISTINCT id, check_id, state, "time" FROM {table}
 GROUP BY check_id"""
 
 
+def activity_streaks(checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> DataFrame:
+    """Longest run of consecutive days with a passed check, per peer that passed any.
+
+    Days are distinct before the window, so a peer's partition is at most as long as the calendar.
+    """
+    days = (check_outcomes(checks, p2p, verter).where((F.col("outcome") == "Success") & F.col("date").isNotNull())
+            .select("peer", "date").distinct())
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy("peer").orderBy("date")))
+    return (days.withColumn("run", run).groupBy("peer", "run").agg(F.count(F.lit(1)).cast("int").alias("days"))
+            .groupBy("peer").agg(F.max("days").alias("longest_streak")))
+
+
+def monthly_xp(xp: DataFrame, checks: DataFrame) -> DataFrame:
+    """XP earned per peer and calendar month of the check; all awards of a check count."""
+    dated = checks.where(F.col("date").isNotNull()).select(F.col("id").alias("check_id"), "peer", "date").distinct()
+    return (xp.where(F.col("xp_amount").isNotNull()).groupBy("check_id").agg(F.sum("xp_amount").alias("n"))
+            .join(dated, "check_id").groupBy("peer", F.date_format("date", "yyyy-MM").alias("month"))
+            .agg(F.sum("n").alias("xp")))
+
+
 REVIEW_DURATIONS_SQL = f"""
 SELECT coalesce(p.check_id, v.check_id) AS check_id, p.p2p_seconds, v.verter_seconds
 FROM ({_stage_sql('p2p', 'p2p_seconds')}) p FULL JOIN ({_stage_sql('verter', 'verter_seconds')}) v

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from peerlab.functions.iteration import cut_lineage
 from peerlab.functions.ordering import DEFAULT_BLOCK, prior_per_key, rank_by_sequence
+from peerlab.operators.ledger import as_stored
 from peerlab.operators.outcomes import check_outcomes
 from peerlab.schemas import REVIEW_STATES, VERDICTS
 from peerlab.sources.store import VersionedStore
@@ -288,24 +289,36 @@ def door_log_increment(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.distinct().subtract(overlap)
 
 
-def commit_review_batch(store: VersionedStore, batch_id: int, result: ReviewBatch, ledger: DataFrame) -> None:
-    """Append the batch's checks and review events and write the updated ledger."""
-    store.write("checks", result.new_checks, batch_id)
-    store.write("p2p", result.new_p2p, batch_id)
-    store.write("open_reviews", result.open_reviews, batch_id)
-    store.write("review_rejects", result.decisions.where(~F.col("accepted")), batch_id)
-    store.write("transferred_points", apply_point_transfers(ledger, result.started), batch_id)
+def commit_review_batch(store: VersionedStore, batch_id: int, result: ReviewBatch, ledger: DataFrame,
+                        strict: bool = False) -> None:
+    """Append the batch's checks and review events and write the updated ledger, all at once.
+
+    With ``strict``, a refused command raises ``RejectedCommands`` and nothing is stored.
+    """
+    if strict:
+        raise_on_rejects(result.decisions, "reviews")
+    store.write_all({"checks": result.new_checks, "p2p": result.new_p2p, "open_reviews": result.open_reviews,
+                     "review_rejects": result.decisions.where(~F.col("accepted")),
+                     "transferred_points": as_stored(apply_point_transfers(ledger, result.started))}, batch_id)
 
 
-def commit_autotests(store: VersionedStore, batch_id: int, result: AutotestBatch) -> None:
-    store.write("verter", result.new_verter, batch_id)
-    store.write("autotest_rejects", result.decisions.where(~F.col("accepted")), batch_id)
+def commit_autotests(store: VersionedStore, batch_id: int, result: AutotestBatch, strict: bool = False) -> None:
+    """Append the batch's autotest events; ``strict`` as in :func:`commit_review_batch`."""
+    if strict:
+        raise_on_rejects(result.decisions, "autotests")
+    store.write_all({"verter": result.new_verter,
+                     "autotest_rejects": result.decisions.where(~F.col("accepted"))}, batch_id)
 
 
-def commit_xp(store: VersionedStore, batch_id: int, decisions: DataFrame) -> None:
-    """Append accepted awards to ``xp`` and refused ones, with reasons, to ``xp_rejects``."""
-    store.write("xp", decisions.where("accepted").select("id", "check_id", "xp_amount"), batch_id)
-    store.write("xp_rejects", decisions.where(~F.col("accepted")), batch_id)
+def commit_xp(store: VersionedStore, batch_id: int, decisions: DataFrame, strict: bool = False) -> None:
+    """Append accepted awards to ``xp`` and refused ones, with reasons, to ``xp_rejects``.
+
+    ``strict`` as in :func:`commit_review_batch`.
+    """
+    if strict:
+        raise_on_rejects(decisions, "XP awards")
+    store.write_all({"xp": decisions.where("accepted").select("id", "check_id", "xp_amount"),
+                     "xp_rejects": decisions.where(~F.col("accepted"))}, batch_id)
 
 
 def admit_xp_sql(from_outcomes: str, as_coded: bool = False) -> str:

@@ -1,8 +1,8 @@
 """One job per report, relation and check, each taking ``(spark, root)``.
 
-``root`` is a folder holding the ten tables as ``<name>.parquet``. Jobs only
-build lazy plans: nothing runs until the caller acts on the returned DataFrame,
-so Catalyst sees the whole query and prunes columns and filters down to the scans.
+``root`` is a folder holding the ten tables as ``<name>.parquet``. Jobs that
+store nothing only build lazy plans: Catalyst sees the whole query and prunes columns
+and filters down to the scans.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlab.functions.iteration import cut_lineage
 from peerlab.operators import (attendance, curriculum, ledger, outcomes, progress, reports, social,
-                               validation)
+                               validation, writes)
 from peerlab.plans.workspace import run_folder
 from peerlab.sources.store import VersionedStore
 from peerlab.sources.tables import SchoolTables
@@ -119,8 +120,10 @@ def rebuild_ledger(spark: SparkSession, root: str, target: str | None = None) ->
     (default: a new run folder) and return it as stored."""
     t = _t(spark, root)
     store = VersionedStore(spark, target or run_folder(spark, "rebuild_ledger"))
-    store.write("transferred_points", ledger.rebuild_ledger(t.p2p, t.checks), 1)
-    return store.version("transferred_points", 1)
+    version = (store.latest_version("transferred_points") or 0) + 1
+    store.write("transferred_points", ledger.as_stored(ledger.rebuild_ledger(t.p2p, t.checks)), version)
+    return store.latest("transferred_points").select("checking_peer", "checked_peer",
+                                                     F.col("points_amount").cast("long").alias("points_amount"))
 
 
 def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -323,15 +326,37 @@ def recommendation_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Writes over the stored tables
-def admit_xp(spark: SparkSession, root: str) -> DataFrame:
-    from peerlab.operators import writes
+def _admitted(spark: SparkSession, root: str, target: str | None, strict: bool, as_coded: bool) -> DataFrame:
+    t = _t(spark, root)
+    store = VersionedStore(spark, target or run_folder(spark, "admit_xp"))
+    decisions = cut_lineage(writes.admit_xp(t.xp, t.checks, t.p2p, t.verter, t.tasks, as_coded=as_coded))
+    writes.commit_xp(store, (store.latest_version("xp") or 0) + 1, decisions, strict)
+    return decisions
+
+
+def admit_xp(spark: SparkSession, root: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Judge every award, append it to ``xp`` or ``xp_rejects`` under ``target`` (default: a new
+    run folder) and return the decisions. With ``strict``, a refused award fails the whole job."""
+    return _admitted(spark, root, target, strict, as_coded=False)
+
 
+def admit_xp_as_coded(spark: SparkSession, root: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """As :func:`admit_xp`, refusing only awards for failed checks."""
+    return _admitted(spark, root, target, strict, as_coded=True)
+
+
+# Habits and balance
+def peer_activity_streaks(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return writes.admit_xp(t.xp, t.checks, t.p2p, t.verter, t.tasks)
+    return progress.activity_streaks(t.checks, t.p2p, t.verter)
 
 
-def admit_xp_as_coded(spark: SparkSession, root: str) -> DataFrame:
-    from peerlab.operators import writes
+def monthly_xp(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return progress.monthly_xp(t.xp, t.checks)
+
 
+def reviewer_balance(spark: SparkSession, root: str, first_day: str = "2024-01-01",
+                     last_day: str = "2024-12-31") -> DataFrame:
     t = _t(spark, root)
-    return writes.admit_xp(t.xp, t.checks, t.p2p, t.verter, t.tasks, as_coded=True)
+    return ledger.reviewer_balance(t.p2p, t.checks, first_day, last_day)

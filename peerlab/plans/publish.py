@@ -64,8 +64,7 @@ def publish_reports(spark: SparkSession, root: str, store: VersionedStore, versi
     """
     params = params or ReportParameters()
     results = school_reports(SchoolTables(spark, root), params)
-    for name, df in results.items():
-        store.write(name, df, version)
+    store.write_all(results, version)
     counts = [store.version(name, version).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("report_name"), "rows") for name in results]
     return reduce(DataFrame.unionByName, counts)

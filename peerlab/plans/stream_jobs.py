@@ -17,7 +17,8 @@ from peerlab.streaming.io import KeyedChangelog, table_stream
 
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return table_stream(spark, root, table, file_glob=f"{table}.parquet")
+    """Stream a stored table, be it one file or a folder of part files."""
+    return table_stream(spark, f"{root}/{table}.parquet*", table)
 
 
 def stream_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -33,16 +33,21 @@ def _write_options(sep: str) -> dict[str, object]:
                 dateFormat="yyyy-MM-dd", lineSep="\n", encoding="UTF-8")
 
 
-def _read_options(sep: str) -> dict[str, object]:
+def _read_options(sep: str, line_breaks: bool) -> dict[str, object]:
     return dict(header=True, sep=sep, quote='"', escape='"', nullValue=_NULL_MARKER, emptyValue="",
                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                dateFormat="yyyy-MM-dd", multiLine=True, mode="FAILFAST", encoding="UTF-8",
+                dateFormat="yyyy-MM-dd", multiLine=line_breaks, mode="FAILFAST", encoding="UTF-8",
                 enforceSchema=True)
 
 
-def read_csv_table(spark: SparkSession, table: str, path: str, sep: str = ",") -> DataFrame:
-    """Read delimited text at ``path`` (a file or folder) as ``table``'s schema."""
-    return spark.read.schema(SCHEMAS[table]).options(**_read_options(sep)).csv(path)
+def read_csv_table(spark: SparkSession, table: str, path: str, sep: str = ",",
+                   line_breaks: bool = True) -> DataFrame:
+    """Read delimited text at ``path`` (a file or folder) as ``table``'s schema.
+
+    A file whose fields may hold line breaks is parsed by one task. Set ``line_breaks``
+    to False for files without them, and large files are split over many tasks.
+    """
+    return spark.read.schema(SCHEMAS[table]).options(**_read_options(sep, line_breaks)).csv(path)
 
 
 def export_csv_table(df: DataFrame, target: str, sep: str = ",") -> None:
@@ -54,14 +59,14 @@ def export_csv_table(df: DataFrame, target: str, sep: str = ",") -> None:
 
 
 def import_csv_table(spark: SparkSession, store: VersionedStore, table: str, path: str, batch_id: int,
-                     sep: str = ",") -> DataFrame:
+                     sep: str = ",", line_breaks: bool = True) -> DataFrame:
     """Append the file at ``path`` to ``table`` in ``store`` as batch ``batch_id``.
 
     The parse runs inside the write job, and a version becomes visible only
     when that job commits. So a file with any bad row appends nothing. Returns
     the appended rows as stored.
     """
-    rows = read_csv_table(spark, table, path, sep)
+    rows = read_csv_table(spark, table, path, sep, line_breaks)
     store.write(table, rows, batch_id)
     return store.version(table, batch_id, SCHEMAS[table])
 
@@ -78,19 +83,19 @@ def export_dataset(tables: dict[str, DataFrame], target: str, sep: str = ",") ->
 
 
 def load_dataset(spark: SparkSession, source: str, store: VersionedStore, load_id: int,
-                 sep: str = ",", file_name: str = "{table}.csv") -> DataFrame:
+                 sep: str = ",", file_name: str = "{table}.csv", line_breaks: bool = True) -> DataFrame:
     """Load the ten tables from ``source/<table>.csv`` into ``store`` as version ``load_id``.
 
-    Tables load parents first. Each typed table is written by its own job, so a
-    bad row stops the load at that table. The four row validations then run on
+    The typed tables are published together, so a bad row in any file leaves no
+    new table. The four row validations then run on
     the stored typed tables, and their violations are written. The per-table
     summary is written last and marks the load complete.
     """
     from peerlab.operators import validation
 
     base = source.rstrip("/")
-    for name in TABLES:
-        store.write(name, read_csv_table(spark, name, f"{base}/{file_name.format(table=name)}", sep), load_id)
+    store.write_all({name: read_csv_table(spark, name, f"{base}/{file_name.format(table=name)}", sep, line_breaks)
+                     for name in TABLES}, load_id)
     loaded = {name: store.version(name, load_id, SCHEMAS[name]) for name in TABLES}
     flagged = reduce(DataFrame.unionByName, [
         validation.null_violations(loaded).select("table_name", "row_key", F.lit("null_violations").alias("rule")),

@@ -1,21 +1,29 @@
-"""A folder of tables written in versions, for jobs that must be safe to replay.
+"""A folder of tables kept in versions, for jobs that must be safe to replay.
 
-Layout: ``<root>/<table>/version=<n>/part-*.parquet``. Writing version ``n``
-replaces that one partition only (dynamic partition overwrite), so a replayed
-batch overwrites its own earlier output and never a version another job is
-reading. Two ways to read a table:
+Layout: ``<root>/<table>/version=<n>/attempt=<id>/part-*.parquet`` for the rows, and
+``<root>/_versions`` for the list of what is published: a row per table and version
+with the attempt that counts and its schema. Rows are written first and published
+in one small commit, so
 
-* ``latest`` - the highest version, for tables rewritten whole (a ledger).
-* ``log`` - the union of all versions, for append-only tables where each version
-  holds one batch of new rows.
+* readers never see half a version, and several tables can appear together;
+* a replay publishes a new attempt in place of its earlier one, also an empty one;
+* an empty version is a version, with a schema.
+
+Files of attempts that were replaced stay where they are. One writer at a time may
+publish to a store.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_LISTED = "number long, table string, version long, attempt string, schema string"
+
 
 class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -26,42 +34,68 @@ class VersionedStore:
         return f"{self.root}/{table}"
 
     def write(self, table: str, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` of ``table``, replacing only that version."""
-        (df.withColumn("version", F.lit(int(version)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path(table)))
+        """Write ``df`` as ``version`` of ``table``, in place of what that version held."""
+        self.write_all({table: df}, version)
+
+    def write_all(self, tables: dict[str, DataFrame], version: int) -> None:
+        """Write several tables and publish them together; if one fails, none appears."""
+        number, rows = len(self._published()), []
+        for table, df in tables.items():
+            attempt = uuid.uuid4().hex
+            df.write.parquet(f"{self.path(table)}/version={int(version)}/attempt={attempt}")
+            rows.append((number + len(rows), table, int(version), attempt, df.schema.json()))
+        self.spark.createDataFrame(rows, _LISTED).coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
+
+    def _published(self) -> list:
+        try:
+            return self.spark.read.schema(_LISTED).parquet(f"{self.root}/_versions").orderBy("number").collect()
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" in str(error):
+                return []
+            raise
+
+    def versions(self, table: str) -> dict[int, tuple[str, T.StructType]]:
+        """Attempt and schema of every published version."""
+        return {row.version: (row.attempt, T.StructType.fromJson(json.loads(row.schema)))
+                for row in self._published() if row.table == table}
 
-    def _all(self, table: str, schema: T.StructType | None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType(schema.fields + [T.StructField("version", T.LongType())]))
-        return reader.parquet(self.path(table))
+    def _read(self, table: str, wanted: dict[int, tuple[str, T.StructType]], schema: T.StructType | None) -> DataFrame:
+        if not wanted and schema is None:
+            raise FileNotFoundError(self.path(table))
+        fields = (schema or wanted[max(wanted)][1]).fields
+        place = [T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())]
+        if not wanted:
+            return self.spark.createDataFrame([], T.StructType(fields + place[:1]))
+        folders = [f"{self.path(table)}/version={v}/attempt={a}" for v, (a, _) in wanted.items()]
+        return (self.spark.read.option("basePath", self.path(table)).schema(T.StructType(fields + place))
+                .parquet(*folders).drop("attempt"))
+
+    def with_versions(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """Rows of all versions, with the column ``version``."""
+        return self._read(table, self.versions(table), schema)
 
     def latest_version(self, table: str) -> int | None:
-        """The highest stored version (one small aggregate over the version column)."""
-        row = self._all(table, None).agg(F.max("version")).first()
-        return None if row is None else row[0]
+        """The highest published version."""
+        return max(self.versions(table), default=None)
 
     def latest_before(self, table: str, version: int) -> int | None:
-        """The highest stored version below ``version``."""
-        row = self._all(table, None).where(F.col("version") < int(version)).agg(F.max("version")).first()
-        return None if row is None else row[0]
+        """The highest published version below ``version``."""
+        return max((v for v in self.versions(table) if v < int(version)), default=None)
 
     def version(self, table: str, version: int, schema: T.StructType | None = None) -> DataFrame:
-        return self._all(table, schema).where(F.col("version") == int(version)).drop("version")
+        wanted = {v: a for v, a in self.versions(table).items() if v == int(version)}
+        return self._read(table, wanted, schema).drop("version")
 
     def latest(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        v = self.latest_version(table)
-        if v is None:
+        """The highest version, for tables that are rewritten whole."""
+        found = self.latest_version(table)
+        if found is None:
             raise FileNotFoundError(self.path(table))
-        return self.version(table, v, schema)
+        return self.version(table, found, schema)
 
     def log(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        return self._all(table, schema).drop("version")
+        """The union of all versions, for tables where each holds a batch of new rows."""
+        return self.with_versions(table, schema).drop("version")
 
     def exists(self, table: str) -> bool:
-        try:
-            self._all(table, None).schema
-        except Exception:
-            return False
-        return True
+        return bool(self.versions(table))

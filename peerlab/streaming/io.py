@@ -9,16 +9,12 @@ from peerlab.schemas import SCHEMAS
 from peerlab.sources.store import VersionedStore
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` from ``folder`` with the table's schema.
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files in ``folder`` with the schema of ``table``.
 
-    ``file_glob`` picks the table's files when several tables share a folder
-    (e.g. ``"p2p.parquet"``); new files that appear later become new micro-batches.
+    The path may be a pattern. New files that appear later become new micro-batches.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
@@ -39,7 +35,7 @@ class KeyedChangelog:
         self.store.write(self.table, df, batch_id)
 
     def current(self) -> DataFrame:
-        rows = self.store._all(self.table, None)
+        rows = self.store.with_versions(self.table)
         values = [c for c in rows.columns if c not in self.keys and c != "version"]
         latest = F.max_by(F.struct(*values), "version").alias("row")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, *(F.col(f"row.{c}").alias(c) for c in values))
