@@ -69,6 +69,17 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw[at[0]: at[-1]], at - at[0]
 
 
+def by_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``limit`` bytes in ``column``, or one row."""
+    for batch in batches:
+        _, at = text_buffer(batch.column(column))
+        lo = 0
+        while lo < batch.num_rows:
+            hi = max(lo + 1, int(np.searchsorted(at, at[lo] + limit, "right")) - 1)
+            yield batch.slice(lo, hi - lo)
+            lo = hi
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and for each row the index of its first word (one more at the end)."""
     n = len(data)

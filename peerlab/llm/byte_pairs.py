@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlab.llm.arrays import text_buffer
+from peerlab.llm.arrays import by_size, text_buffer
 from peerlab.llm.sketches import let
 
 #: Code points with the Unicode property White_Space.
@@ -35,7 +35,7 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 SLICE = 1 << 20
 STRETCH = 128
 #: Pre-tokens whose results a worker remembers.
-CACHED = 400_000
+CACHED = 200_000
 
 # States after a character: in letters, numbers or others; a blank that joins what follows; in white
 # space; next character begins a pre-token; one or two characters of a contraction to come.
@@ -217,7 +217,7 @@ def encode(documents: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
     """
     def run(batches):
         merged = _merged(ranks)
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             packed = []
             for pieces, first in pre_tokens(batch.column("text")):
                 ids = list(map(merged.__getitem__, pieces))
@@ -236,7 +236,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def run(batches):
         vocabulary, offsets = _vocabulary(ranks)
-        for batch in batches:
+        for batch in by_size(batches, "tokens"):
             texts = []
             for tokens in batch.column("tokens"):
                 ids = np.frombuffer(tokens.as_py() or b"", "<u4")

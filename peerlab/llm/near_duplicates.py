@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from peerlab.functions.components import connected_components
 from peerlab.functions.iteration import cut_lineage, release
-from peerlab.llm.arrays import (groups, mix, sequence_hash, text_buffer, window_hashes, word_hashes,
-                                word_spans)
+from peerlab.llm.arrays import (by_size, groups, mix, sequence_hash, text_buffer, window_hashes,
+                                word_hashes, word_spans)
 
 CHUNK = 5
 #: Members of a key compared pair by pair; a fuller key joins all its members to its first one.
@@ -85,7 +85,7 @@ def _signatures(size: int, positions: int):
         return (mix(low) >> np.uint64(48)).astype("<u2")
 
     def run(batches):
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             counts, one, two, signed = [], [], [], []
             for values in shingle_sets(batch.column("text"), size):
                 counts.append(len(values))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlab.llm.arrays import mix, text_buffer, word_spans
+from peerlab.llm.arrays import by_size, mix, text_buffer, word_spans
 
 PASSAGE_WORDS = 128
 BUCKETS = 512
@@ -135,7 +135,7 @@ class AttentionModel:
 
 
 def _encoded(batches):
-    for batch in batches:
+    for batch in by_size(batches, "text"):
         x, begin = passages(batch.column("text"))
         packed = [x[a:b].astype(np.float16).tobytes() for a, b in zip(begin, begin[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.binary())], names=["label", "x"])
@@ -179,10 +179,9 @@ def score(documents: DataFrame, model: AttentionModel | None, text_col: str = "t
     schema = rest.withColumn(name, F.lit(0.0)).schema
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                found, _ = model.forward(*passages(batch.column(text_col)))
-                yield batch.append_column(name, pa.array(found, pa.float64()))
+        for batch in by_size(batches, text_col):
+            found, _ = model.forward(*passages(batch.column(text_col)))
+            yield batch.append_column(name, pa.array(found, pa.float64()))
 
     return rest.mapInArrow(run, schema)
 

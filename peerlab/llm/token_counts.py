@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlab.llm.arrays import by_size
 from peerlab.llm.byte_pairs import CACHED, parse_ranks, pre_tokens
 
 
@@ -69,7 +70,7 @@ def count_tokens(documents: DataFrame, ranks: bytes, id_col: str = "doc_id", tex
     """
     def run(batches):
         model, known = _model(ranks)
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             pieces_of, tokens_of = [], []
             for pieces, first in pre_tokens(batch.column("text")):
                 fresh = set(pieces).difference(known)
