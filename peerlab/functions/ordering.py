@@ -1,33 +1,50 @@
 """Positions and running values over one global order, without a one-partition window.
 
 A window with no partitioning moves every row to a single task. These helpers cut
-the order into blocks of ``block_size`` consecutive sequence numbers instead: each
+the order into blocks of about ``block_size`` rows instead, at quantiles of the
+sequence numbers, so dense, sparse and clustered numbers all give even blocks. Each
 block is ranked in its own task, and only one summary row per block goes through
 the small global window that turns block totals into offsets.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows in a block, and the most blocks; with more rows than both allow, blocks hold more.
 DEFAULT_BLOCK = 1 << 20
+MOST_BLOCKS = 4096
 
 
-def _blocked(df: DataFrame, seq: str, block_size: int) -> DataFrame:
-    return df.withColumn("_block", F.floor(F.col(seq) / F.lit(block_size)).cast("long"))
+def _blocked(df: DataFrame, seq: str, block_size: int, places: DataFrame | None = None) -> DataFrame:
+    """Add ``_block``, ascending with ``seq``. ``places`` may give the values of ``seq`` more cheaply than ``df``."""
+    places = (df if places is None else places).select(F.col(seq).cast("double").alias("at"))
+    blocks = min(MOST_BLOCKS, math.ceil(places.count() / block_size))
+    if blocks < 2:
+        return df.withColumn("_block", F.lit(0))
+    limits = places.approxQuantile("at", [i / blocks for i in range(1, blocks)], 1 / (4 * blocks))
+    splits = [-math.inf, *sorted(set(limits)), math.inf]
+    cut = Bucketizer(splits=splits, inputCol="_at", outputCol="_block", handleInvalid="keep")
+    return (cut.transform(df.withColumn("_at", F.col(seq).cast("double"))).drop("_at")
+            .withColumn("_block", F.col("_block").cast("int")))
 
 
 def running_sum(df: DataFrame, seq: str, value: str, name: str,
-                block_size: int = DEFAULT_BLOCK, order: list[str] | None = None) -> DataFrame:
+                block_size: int = DEFAULT_BLOCK, order: list[str] | None = None,
+                places: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows up to this one in ``seq`` order.
 
-    Rows are summed inside blocks of ``block_size`` sequence numbers, and a
+    Rows are summed inside blocks of about ``block_size`` rows, and a
     prefix sum over one total per block gives each block its offset. ``order``
     (default ``[seq]``) orders rows inside a block; it must start with ``seq``
-    and make the order total.
+    and make the order total. ``places`` may hold the column ``seq`` alone, where
+    that is cheaper to compute than ``df``.
     """
-    b = _blocked(df, seq, block_size)
+    b = _blocked(df, seq, block_size, places)
     offsets = (b.groupBy("_block").agg(F.sum(value).alias("_n"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_block")
@@ -74,7 +91,7 @@ def prior_per_key(df: DataFrame, keys: list[str], seq: str, specs: dict[str, tup
     """Add, per spec ``name: (value, how)``, the ``how`` ("sum" or "max") of ``value``
     over the earlier rows (smaller ``seq``) of the same key.
 
-    A key's rows are cut into blocks of ``block_size`` sequence numbers. Each
+    The order is cut into blocks of about ``block_size`` rows. Each
     (key, block) is one window partition, and a window over one summary row per
     (key, block) carries the earlier blocks' totals. So a key holding a large
     share of all rows still spreads over many tasks. ``max`` over

@@ -1,10 +1,9 @@
 """Campus door-log operators.
 
 ``time_tracking`` holds one row per pass through the door: state 1 came in,
-state 2 went out. Per peer and day the rows are ordered by time, then id. Every
-window here is partitioned by (peer, date), never by peer alone. So even the
-shared door account, which logs hundreds of passes a day, only ever puts one
-day's rows in a window partition.
+state 2 went out. Per peer and day the rows are ordered by time, then id. A day of
+the shared door account can hold a large part of the log, so the busiest
+peer-days are followed in several parts of the day, each in its own task.
 """
 
 from __future__ import annotations
@@ -18,19 +17,36 @@ from peerlab.functions.columns import percent_half_up, seconds_of_day
 from peerlab.functions.ordering import DEFAULT_BLOCK, previous_max
 from peerlab.schemas import ENTRY, EXIT
 
-def _day_order():
-    return Window.partitionBy("peer", "date").orderBy("time", "id")
-
 
 def _as_date(day: str | dt.date) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 
-def door_passes(time_tracking: DataFrame) -> DataFrame:
-    """Entries and exits with a time, each exact repeated row once."""
-    return (time_tracking
-            .where(F.col("state").isin(ENTRY, EXIT) & F.col("time").isNotNull())
-            .distinct())
+def door_passes(time_tracking: DataFrame, shares: int = 1000) -> DataFrame:
+    """Entries and exits with a time, each exact repeated row once, with the next pass of the same peer-day.
+
+    ``next_time`` and ``next_state`` are those of the next row in (time, id) order, null for the last one.
+
+    Peer-days with more than one in ``shares`` of all rows are cut into equal parts of
+    the day, the more passes the more parts. There are fewer than ``shares`` of them with
+    at most twice as many parts, which bounds both broadcasts at any size of the log. One
+    exchange serves the removal of repeated rows and the window.
+    """
+    day = ["peer", "date"]
+    passes = time_tracking.where(F.col("state").isin(ENTRY, EXIT) & F.col("time").isNotNull())
+    sizes = passes.groupBy(*day).agg(F.count(F.lit(1)).alias("n"))
+    portion = F.col("n") * shares / time_tracking.agg(F.count(F.lit(1))).scalar()
+    busy = F.broadcast(sizes.select(*day, F.ceil(portion).alias("parts")).where("parts > 1"))
+    part = F.floor(seconds_of_day("time") * F.col("parts") / 86400)
+    parted = passes.join(busy, day, "left").withColumn("part", F.coalesce(part, F.lit(0))).drop("parts")
+    following = (passes.join(busy, day).groupBy(*day, part.alias("part")).agg(F.min(F.struct("time", "id", "state")).alias("head"))
+                 .select(*day, "part", F.lead("head").over(Window.partitionBy(*day).orderBy("part")).alias("later")))
+    within = Window.partitionBy(*day, "part").orderBy("time", "id")
+    return (parted.repartition(*day, "part").distinct()
+            .withColumn("next", F.lead(F.struct("time", "state")).over(within))
+            .join(F.broadcast(following), [*day, "part"], "left")
+            .select(*time_tracking.columns, F.coalesce("next.time", "later.time").alias("next_time"),
+                    F.coalesce("next.state", "later.state").alias("next_state")))
 
 
 def campus_exits(time_tracking: DataFrame) -> DataFrame:
@@ -39,11 +55,10 @@ def campus_exits(time_tracking: DataFrame) -> DataFrame:
     An exit is a state-2 row that is not the last row of its peer-day; the
     return is the next row in (time, id) order, whatever its state.
     """
-    nxt = door_passes(time_tracking).withColumn("returned_at", F.lead("time").over(_day_order()))
-    return (nxt.where((F.col("state") == EXIT) & F.col("returned_at").isNotNull())
+    return (door_passes(time_tracking).where((F.col("state") == EXIT) & F.col("next_time").isNotNull())
             .select(F.col("id").alias("exit_id"), "peer", "date",
-                    F.col("time").alias("left_at"), "returned_at",
-                    (seconds_of_day("returned_at") - seconds_of_day("time")).cast("int")
+                    F.col("time").alias("left_at"), F.col("next_time").alias("returned_at"),
+                    (seconds_of_day("next_time") - seconds_of_day("time")).cast("int")
                     .alias("away_seconds")))
 
 
@@ -153,10 +168,8 @@ def early_entry_share_as_coded(time_tracking: DataFrame, peers: DataFrame) -> Da
 def _visits(time_tracking: DataFrame) -> DataFrame:
     """Passes with the next pass of the same peer-day; ``visit`` marks an entry
     directly followed by an exit."""
-    return (door_passes(time_tracking)
-            .withColumn("next_state", F.lead("state").over(_day_order()))
-            .withColumn("next_time", F.lead("time").over(_day_order()))
-            .withColumn("visit", (F.col("state") == ENTRY) & (F.col("next_state") == EXIT)))
+    visit = (F.col("state") == ENTRY) & F.coalesce(F.col("next_state") == EXIT, F.lit(False))
+    return door_passes(time_tracking).withColumn("visit", visit)
 
 
 def daily_campus_time(time_tracking: DataFrame) -> DataFrame:

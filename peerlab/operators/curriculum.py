@@ -102,6 +102,17 @@ def next_available_tasks(peers: DataFrame, tasks: DataFrame, checks: DataFrame,
     return candidates.join(passed, ["peer", "task"], "left_anti").distinct()
 
 
+def curriculum_funnel(tasks: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> DataFrame:
+    """Per task with a prerequisite: peers who passed the prerequisite, and how many of them tried and passed the task."""
+    attempted = (check_outcomes(checks, p2p, verter).groupBy("peer", "task")
+                 .agg(F.bool_or(F.col("outcome") == "Success").alias("done")))
+    links = tasks.where(F.col("parent_task").isNotNull()).select(F.col("title").alias("task"), "parent_task").distinct()
+    unlocked = attempted.where("done").select("peer", F.col("task").alias("parent_task")).join(links, "parent_task")
+    steps = (unlocked.join(attempted, ["peer", "task"], "left").groupBy("task", "parent_task")
+             .agg(F.count(F.lit(1)).alias("unlocked"), F.count("done").alias("tried"), F.count_if("done").alias("passed")))
+    return links.join(steps, ["task", "parent_task"], "left").na.fill(0, ["unlocked", "tried", "passed"])
+
+
 _LINKS_SQL = """
 SELECT t.title AS task, t.parent_task AS parent FROM tasks t
 WHERE t.parent_task IN (SELECT title FROM tasks)
@@ -144,3 +155,14 @@ passed AS (SELECT DISTINCT peer, task FROM o WHERE outcome = 'Success' AND peer
 SELECT DISTINCT p.nickname AS peer, t.title AS task FROM peers p, tasks t
 WHERE (p.nickname, t.title) NOT IN (SELECT peer, task FROM passed)
   AND (t.parent_task IS NULL OR (p.nickname, t.parent_task) IN (SELECT peer, task FROM passed))"""
+
+
+def curriculum_funnel_sql(from_outcomes: str) -> str:
+    """Reference SQL (DuckDB) of :func:`curriculum_funnel`."""
+    return f"""WITH o AS ({from_outcomes}),
+u AS (SELECT DISTINCT t.title, t.parent_task, o.peer FROM tasks t JOIN o ON o.task = t.parent_task AND o.outcome = 'Success')
+SELECT t.title AS task, t.parent_task, count(u.peer) AS unlocked,
+       count(*) FILTER (WHERE (u.peer, t.title) IN (SELECT (peer, task) FROM o)) AS tried,
+       count(*) FILTER (WHERE (u.peer, t.title) IN (SELECT (peer, task) FROM o WHERE outcome = 'Success')) AS passed
+FROM (SELECT DISTINCT title, parent_task FROM tasks WHERE parent_task IS NOT NULL) t
+LEFT JOIN u USING (title, parent_task) GROUP BY 1, 2"""

@@ -211,6 +211,20 @@ def monthly_xp(xp: DataFrame, checks: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("xp")))
 
 
+def peer_retention(checks: DataFrame) -> DataFrame:
+    """Per month of first checks and number of months since: how many of those peers have a check then, and their share.
+
+    (Peer, month) pairs are distinct before the windows, so a peer's partition is at most as long as the calendar.
+    """
+    months = checks.where(F.col("date").isNotNull()).select("peer", F.trunc("date", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("peer"))
+    since = F.months_between("month", "first").cast("int")
+    active = (months.withColumn("first", first).groupBy(F.date_format("first", "yyyy-MM").alias("cohort"), since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_peers")))
+    size = F.max("active_peers").over(Window.partitionBy("cohort"))
+    return active.withColumn("share", F.col("active_peers") / size)
+
+
 REVIEW_DURATIONS_SQL = f"""
 SELECT coalesce(p.check_id, v.check_id) AS check_id, p.p2p_seconds, v.verter_seconds
 FROM ({_stage_sql('p2p', 'p2p_seconds')}) p FULL JOIN ({_stage_sql('verter', 'verter_seconds')}) v
@@ -244,3 +258,12 @@ WITH t AS (SELECT nullif(regexp_extract(c.task, '(?s)^(.+?)[0-9]', 1), '') AS bl
 r AS (SELECT *, row_number() OVER (PARTITION BY block ORDER BY xp DESC, peer) AS rank FROM t)
 SELECT block, CAST(rank AS INTEGER) AS rank, peer, xp FROM r WHERE rank <= 10
 """
+
+PEER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT peer, date_trunc('month', "date") AS month FROM checks WHERE "date" IS NOT NULL),
+f AS (SELECT peer, min(month) AS first FROM m GROUP BY 1),
+n AS (SELECT first, count(*) AS peers FROM f GROUP BY 1)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INTEGER) AS months_since,
+       count(*) AS active_peers, count(*)::DOUBLE / any_value(n.peers) AS share
+FROM m JOIN f USING (peer) JOIN n USING (first) GROUP BY first, month
+"""

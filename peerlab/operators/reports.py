@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlab.functions.columns import percent_half_up, percent_truncated, seconds_of_day, task_block
-from peerlab.functions.ordering import running_sum
+from peerlab.functions.ordering import DEFAULT_BLOCK, running_sum
 from peerlab.operators.outcomes import check_outcomes, task_blocks
 
 
@@ -170,14 +170,14 @@ def passed_two_not_third(xp: DataFrame, checks: DataFrame, task1: str = "C2_text
 
 
 def lucky_days(checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFrame,
-               tasks: DataFrame, n: int = 3, block_seconds: int = 3600) -> DataFrame:
+               tasks: DataFrame, n: int = 3, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Days with at least ``n`` consecutive successful checks at 80% or more of max XP.
 
     Gaps and islands without a window per day. In the global order
     (date, start_time, check_id), a running count of non-qualifying checks gives
     every run of qualifying checks its own number, so runs are counted per
-    (date, number). The running count is taken in blocks of ``block_seconds``
-    of event time (``functions.ordering``), so even a day holding most checks
+    (date, number). The running count is taken in blocks of about ``block_size``
+    checks (``functions.ordering``), so even a day or an hour holding most checks
     is spread over many tasks.
     """
     decided = (check_outcomes(checks, p2p, verter)
@@ -191,7 +191,7 @@ def lucky_days(checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFra
     at = (F.unix_date("date").cast("long") * 86400 + seconds_of_day("start_time")).alias("at")
     marked = rows.select("date", "check_id", at, qualifies.alias("q"),
                          F.when(qualifies, 0).otherwise(1).alias("breaks"))
-    numbered = running_sum(marked, "at", "breaks", "run", block_seconds, order=["at", "check_id"])
+    numbered = running_sum(marked, "at", "breaks", "run", block_size, ["at", "check_id"], places=decided.select(at))
     runs = numbered.where("q").groupBy("date", "run").count()
     return runs.where(F.col("count") >= n).select(F.col("date").alias("day")).distinct()
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlab.functions.iteration import cut_lineage
-from peerlab.operators import (attendance, curriculum, ledger, outcomes, progress, reports, social,
-                               validation, writes)
+from peerlab.operators import (attendance, concurrency, curriculum, ledger, outcomes, progress, repair, reports,
+                               social, validation, writes)
 from peerlab.plans.workspace import run_folder
 from peerlab.sources.store import VersionedStore
 from peerlab.sources.tables import SchoolTables
@@ -360,3 +360,27 @@ def reviewer_balance(spark: SparkSession, root: str, first_day: str = "2024-01-0
                      last_day: str = "2024-12-31") -> DataFrame:
     t = _t(spark, root)
     return ledger.reviewer_balance(t.p2p, t.checks, first_day, last_day)
+
+
+def peer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return progress.peer_retention(_t(spark, root).checks)
+
+
+def curriculum_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return curriculum.curriculum_funnel(t.tasks, t.checks, t.p2p, t.verter)
+
+
+def overlapping_reviews(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return concurrency.overlapping_reviews(t.p2p, t.checks)
+
+
+def repair_references(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the tables with misspelt peer and task names mended under ``target`` (default: a new
+    run folder), all together, and return one row per mended value."""
+    tables = _t(spark, root).all()
+    mended, report = repair.repair(tables, cut_lineage(repair.corrections(tables)))
+    store = VersionedStore(spark, target or run_folder(spark, "repair_references"))
+    store.write_all(mended, max(store.latest_version(name) or 0 for name in mended) + 1)
+    return report

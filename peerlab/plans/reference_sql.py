@@ -7,8 +7,8 @@ compare the rows.
 
 from __future__ import annotations
 
-from peerlab.operators import (attendance, curriculum, ledger, outcomes, progress, reports, social,
-                               validation, writes)
+from peerlab.operators import (attendance, concurrency, curriculum, ledger, outcomes, progress, repair, reports,
+                               social, validation, writes)
 
 _O = outcomes.CHECK_OUTCOMES_SQL
 _BLOCK = reports.block_sql(_O)
@@ -73,4 +73,8 @@ REFERENCE_SQL: dict[str, str] = {
     "admit_xp": writes.admit_xp_sql(_O),
     "admit_xp_as_coded": writes.admit_xp_sql(_O, as_coded=True),
     "next_available_tasks": curriculum.next_available_tasks_sql(_O),
+    "peer_retention": progress.PEER_RETENTION_SQL,
+    "curriculum_funnel": curriculum.curriculum_funnel_sql(_O),
+    "overlapping_reviews": concurrency.OVERLAPPING_REVIEWS_SQL,
+    "repair_references": repair.REPAIR_REFERENCES_SQL,
 }
