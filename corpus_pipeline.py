@@ -40,7 +40,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the digest of the text that they decode to."""
     ranks = byte_pairs.read_ranks(os.environ["TOKENIZER_DIR"])
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    decoded = byte_pairs.encode_and_decode(docs, ranks)
     return decoded.select("doc_id", "n_tokens", "tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -32,7 +32,7 @@ from peerlab.llm.sketches import let
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 LETTER, NUMBER, OTHER, SPACE = range(4)
 #: Bytes of text split at a time, and characters in a stretch that is folded on its own.
-SLICE = 1 << 20
+SLICE = 1 << 18
 STRETCH = 128
 #: Pre-tokens whose results a worker remembers.
 CACHED = 200_000
@@ -207,6 +207,37 @@ def _vocabulary(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(ordered), np.uint8), np.cumsum([0, *map(len, ordered)])
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    merged = _merged(ranks)
+    for batch in by_size(batches, "text"):
+        packed = []
+        for pieces, first in pre_tokens(batch.column("text")):
+            ids = list(map(merged.__getitem__, pieces))
+            packed += [b"".join(ids[a:b]) for a, b in zip(first, first[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary())],
+            names=["id", "n_tokens", "tokens"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    vocabulary, offsets = _vocabulary(ranks)
+    for batch in by_size(batches, "tokens"):
+        texts = []
+        for tokens in batch.column("tokens"):
+            ids = np.frombuffer(tokens.as_py() or b"", "<u4")
+            sizes = offsets[ids + 1] - offsets[ids]
+            shift = offsets[ids] - np.cumsum(sizes) + sizes
+            texts.append(vocabulary[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes())
+        yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+
+
+_ENCODED = "id long, n_tokens long, tokens binary"
+
+
+def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+
+
 def encode(documents: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text: ``(<id_col>, n_tokens, tokens)``.
 
@@ -215,37 +246,21 @@ def encode(documents: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
     like special tokens are ordinary text. Null and empty texts have no tokens. Repeated
     rows are encoded each; other columns of the input are not read.
     """
-    def run(batches):
-        merged = _merged(ranks)
-        for batch in by_size(batches, "text"):
-            packed = []
-            for pieces, first in pre_tokens(batch.column("text")):
-                ids = list(map(merged.__getitem__, pieces))
-                packed += [b"".join(ids[a:b]) for a, b in zip(first, first[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary())],
-                names=["id", "n_tokens", "tokens"])
-
-    docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(run, "id long, n_tokens long, tokens binary").withColumnRenamed("id", id_col)
+    return (_texts(documents, id_col, text_col).mapInArrow(lambda batches: _encoded(batches, ranks), _ENCODED)
+            .withColumnRenamed("id", id_col))
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Add ``decoded``, the bytes behind ``tokens``: each id is looked up by its offset in the vocabulary."""
     schema = encoded.withColumn("decoded", F.lit(b"")).schema
+    return encoded.mapInArrow(lambda batches: _decoded(batches, ranks), schema)
+
 
-    def run(batches):
-        vocabulary, offsets = _vocabulary(ranks)
-        for batch in by_size(batches, "tokens"):
-            texts = []
-            for tokens in batch.column("tokens"):
-                ids = np.frombuffer(tokens.as_py() or b"", "<u4")
-                sizes = offsets[ids + 1] - offsets[ids]
-                shift = offsets[ids] - np.cumsum(sizes) + sizes
-                texts.append(vocabulary[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes())
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
-
-    return encoded.mapInArrow(run, schema)
+def encode_and_decode(documents: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``decode`` of ``encode``, both in the same Python worker, which halves the workers that a task needs."""
+    return (_texts(documents, id_col, text_col)
+            .mapInArrow(lambda batches: _decoded(_encoded(batches, ranks), ranks), f"{_ENCODED}, decoded binary")
+            .withColumnRenamed("id", id_col))
 
 
 def token_ids(tokens: Column) -> Column:

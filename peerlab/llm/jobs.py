@@ -61,7 +61,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's BPE token ids and of the text decoded from them."""
     ranks = byte_pairs.read_ranks(os.environ["TOKENIZER_DIR"])
-    encoded = byte_pairs.decode(byte_pairs.encode(table(spark, root, "documents"), ranks), ranks)
+    encoded = byte_pairs.encode_and_decode(table(spark, root, "documents"), ranks)
     return encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -24,7 +24,7 @@ PASSAGE_WORDS = 128
 BUCKETS = 512
 HIDDEN = 24
 #: Passages encoded at a time.
-_GROUP = 2048
+_GROUP = 512
 
 
 def passages(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -39,6 +39,7 @@ def test_encodes_like_the_library_and_decodes(spark, ranks):
         assert r.ids == want and r.n_tokens == len(want), repr(texts[r.doc_id])
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
     assert bp.decode(bp.encode(df.limit(0), ranks), ranks).count() == 0
+    assert {tuple(r) for r in bp.encode_and_decode(df, ranks).collect()} == {tuple(r) for r in bp.decode(encoded, ranks).collect()}
 
 
 def test_unigram_counts_match_all_segmentations():
