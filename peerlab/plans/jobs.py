@@ -7,12 +7,10 @@ and filters down to the scans.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlab.functions.iteration import cut_lineage
+from peerlab.functions.iteration import cut_lineage, release
 from peerlab.operators import (attendance, concurrency, curriculum, ledger, outcomes, progress, repair, reports,
                                social, validation, writes)
 from peerlab.plans.workspace import run_folder
@@ -76,20 +74,22 @@ def prerequisite_violations(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write each table's clean and quarantined rows to ``target`` (default: a new run
     folder) and return the per-table counts, read back from what was written."""
-    _, splits = validation.quarantine_bad_rows(_t(spark, root).all())
+    tables = _t(spark, root).all()
+    flagged = cut_lineage(validation.flagged_keys(tables))
+    marked = {name: cut_lineage(rows) for name, rows in validation.mark_bad_rows(tables, flagged).items()}
+    parts = {}
+    for name, rows in marked.items():
+        columns = tables[name].columns
+        parts[f"clean_{name}"] = rows.where("reasons IS NULL").select(*columns)
+        parts[f"quarantine_{name}"] = (rows.where("reasons IS NOT NULL")
+                                       .select(F.lit(name).alias("table_name"), "row_key", "reasons", *columns))
     store = VersionedStore(spark, target or run_folder(spark, "quarantine_bad_rows"))
-    counts = []
-    for name, (clean, quarantined) in splits.items():
-        store.write(f"clean_{name}", clean, 1)
-        store.write(f"quarantine_{name}", quarantined, 1)
-        kept = store.version(f"clean_{name}", 1, clean.schema).select(F.lit(1).alias("k"), F.lit(0).alias("q"))
-        held = (store.version(f"quarantine_{name}", 1, quarantined.schema)
-                .select(F.lit(0).alias("k"), F.lit(1).alias("q")))
-        counts.append(kept.unionByName(held)
-                      .agg(F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("rows_kept"),
-                           F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("rows_quarantined"))
-                      .select(F.lit(name).alias("table_name"), "rows_kept", "rows_quarantined"))
-    return reduce(DataFrame.unionByName, counts)
+    store.write_all(parts, 1)
+    release(flagged, *marked.values())
+    part = F.split("table", "_", 2)
+    return (store.row_counts(1, list(parts)).groupBy(part[1].alias("table_name"))
+            .agg(F.sum(F.when(part[0] == "clean", F.col("rows")).otherwise(0)).alias("rows_kept"),
+                 F.sum(F.when(part[0] == "quarantine", F.col("rows")).otherwise(0)).alias("rows_quarantined")))
 
 
 def dedupe_event_feeds(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

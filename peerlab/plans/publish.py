@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerlab.operators import attendance, curriculum, ledger, reports, social
 from peerlab.plans.workspace import run_folder
@@ -65,9 +63,7 @@ def publish_reports(spark: SparkSession, root: str, store: VersionedStore, versi
     params = params or ReportParameters()
     results = school_reports(SchoolTables(spark, root), params)
     store.write_all(results, version)
-    counts = [store.version(name, version).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("report_name"), "rows") for name in results]
-    return reduce(DataFrame.unionByName, counts)
+    return store.row_counts(version, list(results)).withColumnRenamed("table", "report_name")
 
 
 def publish_reports_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,12 +17,18 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LISTED = "number long, table string, version long, attempt string, schema string"
+#: Tables written at the same time; the tail of one write leaves room for the next.
+WRITERS = 4
 
 
 class VersionedStore:
@@ -39,11 +45,19 @@ class VersionedStore:
 
     def write_all(self, tables: dict[str, DataFrame], version: int) -> None:
         """Write several tables and publish them together; if one fails, none appears."""
-        number, rows = len(self._published()), []
-        for table, df in tables.items():
-            attempt = uuid.uuid4().hex
-            df.write.parquet(f"{self.path(table)}/version={int(version)}/attempt={attempt}")
-            rows.append((number + len(rows), table, int(version), attempt, df.schema.json()))
+        number = len(self._published())
+        attempts = {table: uuid.uuid4().hex for table in tables}
+
+        def write(table: str) -> None:
+            tables[table].write.parquet(f"{self.path(table)}/version={int(version)}/attempt={attempts[table]}")
+
+        if len(tables) == 1:
+            write(*tables)
+        else:
+            with ThreadPoolExecutor(WRITERS) as pool:
+                list(pool.map(inheritable_thread_target(self.spark)(write), tables))
+        rows = [(number + i, table, int(version), attempts[table], df.schema.json())
+                for i, (table, df) in enumerate(tables.items())]
         self.spark.createDataFrame(rows, _LISTED).coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
 
     def _published(self) -> list:
@@ -86,6 +100,13 @@ class VersionedStore:
         wanted = {v: a for v, a in self.versions(table).items() if v == int(version)}
         return self._read(table, wanted, schema).drop("version")
 
+    def row_counts(self, version: int, tables: list[str]) -> DataFrame:
+        """``(table, rows)`` of one version of several tables, counted from what is stored."""
+        attempts = {row.table: row for row in self._published() if row.version == int(version)}
+        counts = [self._read(t, {int(version): (attempts[t].attempt, T.StructType.fromJson(json.loads(attempts[t].schema)))}, None)
+                  .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table"), "rows") for t in tables]
+        return reduce(DataFrame.unionByName, counts)
+
     def latest(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The highest version, for tables that are rewritten whole."""
         found = self.latest_version(table)

@@ -60,6 +60,23 @@ def test_clean_data_loads_and_a_bad_row_loads_nothing(spark, scratch):
     assert all(store.latest_version(name) == 1 for name in TABLES)
 
 
+def test_bad_rows_are_set_apart_with_their_reasons(spark, scratch):
+    tables = school(
+        spark, checks=[(1, "ann", "C1", DAY), (1, "ann", "C1", DAY), (2, "bob", "C1", DAY), (3, "Bob", "C1", DAY), (4, "bob", "C1", None),
+                       (5, "ann", "C1", DAY), (5, "bob", "C1", DAY)],
+        time_tracking=[(1, "ann", DAY, "09:00:00", 1), (2, "ann", DAY, None, 3), (None, "ann", DAY, "18:00:00", 2)])
+    counts = {r.table_name: (r.rows_kept, r.rows_quarantined)
+              for r in jobs.quarantine_bad_rows(spark, save(tables, f"{scratch}/in"), f"{scratch}/out").collect()}
+    assert counts == {name: (df.count(), 0) for name, df in tables.items()} | {"checks": (2, 4), "time_tracking": (1, 2)}
+    store = VersionedStore(spark, f"{scratch}/out")
+    assert sorted(r.id for r in store.latest("clean_checks").collect()) == [1, 2]
+    assert store.latest("clean_checks").columns == SCHEMAS["checks"].names
+    assert {(r.row_key, *r.reasons) for r in store.latest("quarantine_checks").collect()} == {
+        ("3", "missing_reference"), ("4", "null_value"), ("5", "duplicate_key")}
+    assert {(r.row_key, *r.reasons) for r in store.latest("quarantine_time_tracking").collect()} == {
+        ("2", "bad_value", "null_value"), (None, "null_value")}
+
+
 def test_admitted_xp_is_stored_and_strict_stores_nothing(spark, scratch):
     root = save(school(spark, xp=[(1, 1, 90), (2, 2, 50)]), f"{scratch}/in")
     got = jobs.admit_xp(spark, root, f"{scratch}/out")
