@@ -15,10 +15,11 @@ from peerlab.llm.near_duplicates import near_duplicates
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, learnt from the table of labels, does not reject."""
+    """Documents at least as likely good as bad to the classifier, which learns from the table of labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(quality.for_training(F.col("doc_id")))
-    scored = quality.score(docs, quality.train(docs, labels), name="_score")
-    return scored.where("_score >= 0.5").select(*docs.columns)
+    model = quality.train(docs, labels)
+    scored = quality.score(docs, model, name="_score")
+    return scored.where(F.col("_score") >= quality.even_score(model)).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -72,9 +72,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class AttentionModel:
-    """Weights: passage encoder, attention (tanh and gate), attention vector, output."""
+    """Weights: passage encoder, attention (tanh and gate), attention vector, output.
+
+    ``good`` is the share of label 1 among the documents learnt from.
+    """
 
     weights: dict[str, np.ndarray]
+    good: float = 0.5
 
     @classmethod
     def new(cls, seed: int) -> AttentionModel:
@@ -113,8 +117,8 @@ class AttentionModel:
     def fit(self, x: np.ndarray, begin: np.ndarray, label: np.ndarray, epochs: int, seed: int) -> None:
         """Adam over shuffled batches of bags; both labels weigh the same in total."""
         rnd = np.random.default_rng(seed)
-        rare = np.clip(label.mean(), 0.01, 0.99)
-        cost = np.where(label == 1, 0.5 / rare, 0.5 / (1 - rare))
+        self.good = float(np.clip(label.mean(), 0.01, 0.99))
+        cost = np.where(label == 1, 0.5 / self.good, 0.5 / (1 - self.good))
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         step = 0
@@ -168,7 +172,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 4000, sample_by
 
 
 def score(documents: DataFrame, model: AttentionModel | None, text_col: str = "text", name: str = "score") -> DataFrame:
-    """Add ``name``: the likelihood, from 0 to 1, that a document has label 1.
+    """Add ``name``: the likelihood, from 0 to 1, that a document has label 1, were both labels equally frequent.
 
     Every passage of the whole text takes part. Null and empty texts get the score of an
     empty passage. Without a model all scores are 0.5. A column of that name is replaced.
@@ -186,6 +190,15 @@ def score(documents: DataFrame, model: AttentionModel | None, text_col: str = "t
     return rest.mapInArrow(run, schema)
 
 
+def even_score(model: AttentionModel | None) -> float:
+    """Score from which a document is at least as likely good as bad, labels being as frequent as in training.
+
+    Scores weigh both labels equally. Where most documents are good, one with a score
+    below 0.5 can still be more likely good than bad.
+    """
+    return 1 - model.good if model else 0.5
+
+
 def for_training(id_col: Column) -> Column:
     """True for the two thirds of ids whose labels may be learnt; the rest is held out."""
     return F.crc32(id_col.cast("string").cast("binary")) % 3 != 1
