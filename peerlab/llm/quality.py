@@ -150,7 +150,8 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 4000, sample_by
           label_col: str = "quality") -> AttentionModel | None:
     """Fit a model on labelled documents: at most ``sample``, with at most ``sample_bytes`` of text.
 
-    They are chosen by a hash of their id. Labels are 0 or 1; rows with other labels or
+    They are chosen by a hash of their id. Texts above a 64th of ``sample_bytes`` come last, the
+    shortest first, so a long one takes no other's place. Labels are 0 or 1; rows with other labels or
     without an id, and labels without a document, are left out. Returns None if there is
     nothing to learn from.
     """
@@ -159,7 +160,8 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 4000, sample_by
     order = (F.xxhash64("_id", F.lit(seed)), "_id", "label")
     texts = (documents.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
              .join(known.orderBy(*order).limit(sample), "_id").groupBy("_id", "label").agg(F.min("text").alias("text")))
-    sofar = F.sum(F.octet_length("text").cast("long")).over(Window.orderBy(*order))
+    size = F.octet_length("text").cast("long")
+    sofar = F.sum(size).over(Window.orderBy(F.greatest(size, F.lit(sample_bytes // 64)), *order))
     rows = (texts.withColumn("sofar", sofar).where(F.col("sofar") <= sample_bytes)
             .select("label", "text").mapInArrow(_encoded, "label int, x binary").collect())
     if not rows:

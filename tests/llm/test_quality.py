@@ -61,3 +61,11 @@ def test_nothing_to_learn_from(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert [r.score for r in quality.score(df, quality.train(df, labels)).collect()] == [0.5]
     assert quality.score(df.limit(0), quality.AttentionModel.new(1)).count() == 0
+
+
+def test_long_texts_take_no_others_place(spark):
+    rows = [(i, "word " * 20, "x") for i in range(60)] + [(i, "long " * 3000, "x") for i in range(60, 89)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 20 > 0)) for i, *_ in rows], "doc_id long, quality int")
+    model = quality.train(df, labels, sample_bytes=10_000)
+    assert model and abs(model.good - 57 / 60) < 1e-6  # learnt from all short texts
