@@ -28,9 +28,15 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by sharing 80 % of their five-word shingles."""
-    dropped = near_duplicates(docs, shingle=5, percent=80).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group linked by sharing 80 % of their five-word shingles: the one of smallest id.
+
+    Rows are told apart by a stored number that rises with the id, as different texts can share an id.
+    """
+    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc())
+    rows = cut_lineage(docs.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .withColumn("_row", F.monotonically_increasing_id()))
+    dropped = near_duplicates(rows, id_col="_row", shingle=5, percent=80).where("NOT kept").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

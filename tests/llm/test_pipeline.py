@@ -11,3 +11,12 @@ def test_keeps_texts_more_likely_good_than_bad(spark, tmp_path):
     df = spark.createDataFrame([(i, t) for i, t, _ in docs], "doc_id long, text string")
     kept = corpus_pipeline.good_quality(spark, df, str(tmp_path)).groupBy("text").count().collect()
     assert {tuple(r) for r in kept} == {("plain words", 2000), ("12 34", 300)}
+
+
+def test_near_copies_leave_other_texts_of_their_id(spark):
+    words = [f"w{i}" for i in range(200)]
+    copy, other = " ".join([*words[:-1], "end"]), " ".join(reversed(words))
+    rows = [(7, copy), (7, other), (3, " ".join(words)), (None, copy + " too"), (9, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in corpus_pipeline.without_near_copies(spark, df, "").collect()}
+    assert kept == {(7, other), (3, " ".join(words)), (9, None)}
