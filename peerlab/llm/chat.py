@@ -32,13 +32,25 @@ def unescape(text: Column) -> Column:
     return reduce(lambda c, e: F.replace(c, F.lit(e[1]), F.lit(e[0])), reversed(ESCAPES), text)
 
 
+def written(role: Column, text: Column) -> Column:
+    """A turn as windows have it, with its marks."""
+    return F.concat(F.lit("<|"), escape(role), F.lit("|>"), escape(text), F.lit(END))
+
+
 def _running(turns: DataFrame) -> DataFrame:
-    """Add ``before`` and ``longs``: tokens, and turns too long to share a window, earlier in the conversation."""
+    """Add ``before`` and ``longs``: tokens, and turns too long to share a window, earlier in the conversation.
+
+    ``system`` has the tokens of the system turn that opens the conversation, or 0.
+    """
     blocked = turns.withColumn("_block", F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(1 << 62))))
     inner = (Window.partitionBy("conv", "_block").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1))
     outer = Window.partitionBy("conv").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (blocked.groupBy("conv", "_block").agg(F.sum("tokens").alias("t"), F.sum("long").alias("l"))
+    opening = F.first("first").over(outer.rowsBetween(Window.unboundedPreceding, 0))
+    offsets = (blocked.groupBy("conv", "_block")
+               .agg(F.sum("tokens").alias("t"), F.sum("long").alias("l"),
+                    F.min(F.struct("turn", "role", (-F.col("tokens")).alias("less"))).alias("first"))
                .select(F.col("conv").alias("_conv"), F.col("_block").alias("_own"),
+                       F.when(opening["role"] == "system", -opening["less"]).otherwise(0).alias("system"),
                        *(F.coalesce(F.sum(c).over(outer), F.lit(0)).alias(f"_{c}") for c in "tl")))
     return (blocked.join(offsets, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("_block") == F.col("_own")))
             .withColumn("before", F.col("_t") + F.coalesce(F.sum("tokens").over(inner), F.lit(0)))
@@ -50,32 +62,40 @@ ORDER = ("turn", "role", "text")
 
 
 def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512, conv_col: str = "conv_id",
-                 turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+                 turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
+                 tokens_col: str | None = None) -> DataFrame:
     """Format conversations as windows: ``(<conv_col>, window, formatted, repeated, loss)``.
 
     ``repeated`` counts the turns at the start that an earlier window has too, and
-    ``loss`` lists ``(start, length)`` in characters of ``formatted``. A turn's tokens are
-    estimated as one for each four bytes, and one for its marks. New and repeated turns of a window fit
-    ``budget``, the repeated ones ``history``; the system turn comes on top, and a turn
-    that alone exceeds the budget has a window of its own, without history. Turns are never cut.
+    ``loss`` lists ``(start, length)`` in characters of ``formatted``. All turns of a window
+    fit ``budget``, and the repeated ones without the system turn fit ``history``. A turn that
+    exceeds the budget, alone or with the system turn, has a window of its own, without history.
+    Turns are never cut.
+
+    ``tokens_col`` has the tokens of each turn as ``written``, for instance counted by
+    ``byte_pairs.encode``. Without it, or where it is null, a turn counts as many tokens as it
+    has bytes: no byte-level vocabulary needs more, but windows then hold less than they could.
 
     Turns are ordered by number, role and text, null numbers first; repeated rows are
     turns of their own. Null roles and texts are empty. A system turn is kept in every
     window if it opens the conversation. Other columns of the input are not read.
     """
     half = max(1, (budget - history) // 2)
+    given = F.col(tokens_col).cast("long") if tokens_col else F.lit(None).cast("long")
     rows = (turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).cast("long").alias("turn"),
-                         F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
-            .withColumn("tokens", F.ceil(F.octet_length("text") / 4) + 1)
+                         F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"),
+                         given.alias("tokens"))
+            .withColumn("tokens", F.greatest(F.lit(1), F.coalesce("tokens", F.octet_length(written(F.col("role"), F.col("text"))))))
             .withColumn("long", (F.col("tokens") > half).cast("int")))
-    # Turns that begin in the same half budget share a window; none but the last reaches beyond it.
-    placed = (_running(rows).withColumn("span", F.struct(F.floor(F.col("before") / half).alias("cell"),
+    # Turns that begin in the same cell share a window; none but the last reaches beyond it, by ``half`` at most.
+    cell = F.greatest(F.lit(1), F.lit(budget - history - half) - F.col("system"))
+    placed = (_running(rows).withColumn("span", F.struct(F.floor(F.col("before") / cell).alias("cell"),
                                                          (2 * F.col("longs") + F.col("long")).alias("run")))
               .withColumn("opens", (F.col("before") == 0) & (F.col("role") == "system")))
     numbered = Window.partitionBy("conv").orderBy("span")
-    spans = (placed.groupBy("conv", "span").agg(F.max(F.col("before") + F.col("tokens")).alias("end"))
+    spans = (placed.groupBy("conv", "span").agg(F.max(F.col("before") + F.col("tokens")).alias("end"), F.max("system").alias("system"))
              .withColumn("window", F.row_number().over(numbered) - 1)
-             .withColumn("room", F.lit(budget) - (F.lead("end").over(numbered) - F.col("end")))
+             .withColumn("room", F.lit(budget) - F.col("system") - (F.lead("end").over(numbered) - F.col("end")))
              .select(F.col("conv").alias("_conv"), F.col("span").alias("_span"), "end", "window", "room"))
     same = F.col("conv").eqNullSafe(F.col("_conv"))
     own = placed.join(spans, same & (F.col("span") == F.col("_span"))).drop("_conv", "_span")

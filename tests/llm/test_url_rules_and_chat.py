@@ -1,11 +1,12 @@
 """URL verdicts against a plain loop over the rules; chat windows against the conversations put in."""
 
 import hashlib
+import os
 import random
 
 from pyspark.sql import functions as F
 
-from peerlab.llm import chat, url_rules
+from peerlab.llm import byte_pairs, chat, url_rules
 
 
 def test_verdicts_match_a_loop_over_rules(spark):
@@ -68,3 +69,25 @@ def test_windows_read_back_exactly(spark):
         tokens = [len(t.split("|>", 1)[1].encode()) / 8 for t in body]  # escapes double a text at most
         assert len(body) == 1 or sum(tokens) <= 200, r
     assert chat.chat_windows(df.limit(0)).count() == 0
+
+
+def test_windows_fit_the_budget_in_real_tokens(spark):
+    """Each turn's tokens are counted from its window, one for each of its two marks."""
+    rnd = random.Random(9)
+    ranks = byte_pairs.read_ranks(os.environ["TOKENIZER_DIR"])
+    rows = [(conv, turn, "system" if turn == 0 and conv % 2 else ["user", "assistant"][turn % 2],
+             "".join(rnd.choices(["xq7 ", "the ", "[é|"], k=rnd.choice([3, 12, 25])))) for conv in range(20) for turn in range(30)]
+    df = (spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")  # invented turns
+          .withColumn("doc_id", F.col("conv_id") * 100 + F.col("turn")))
+    counts = byte_pairs.encode(df.withColumn("text", chat.escape(F.col("text"))), ranks).select("doc_id", (F.col("n_tokens") + 2).alias("n"))
+    filled = []
+    for windows in (chat.chat_windows(df, budget=400, history=100),
+                    chat.chat_windows(df.join(counts, "doc_id"), budget=400, history=100, tokens_col="n")):
+        turns = windows.select(F.monotonically_increasing_id().alias("w"), "repeated", F.explode(F.split("formatted", r"<\|end\|>")).alias("t"))
+        turns = turns.where("t != ''").selectExpr("w AS doc_id", "repeated", "substring(t, instr(t, '|>') + 2) AS text")
+        sizes = {}
+        for r in byte_pairs.encode(turns, ranks).collect():
+            sizes.setdefault(r.doc_id, []).append(r.n_tokens + 2)
+        assert max(map(sum, sizes.values())) <= 400
+        filled.append(len(sizes))
+    assert filled[1] < filled[0]  # real counts leave room for more turns
