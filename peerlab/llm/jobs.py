@@ -6,12 +6,15 @@ the folder in the environment variable ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlab.llm import byte_pairs, quality, token_counts, url_rules
+from peerlab.functions.iteration import cut_lineage
+from peerlab.llm import byte_pairs, quality, token_counts, url_rules, vector_codes
+from peerlab.llm.byte_repeats import remove_repeated_bytes
 from peerlab.llm.exact_duplicates import exact_duplicates
 from peerlab.llm.mixing import mix
 from peerlab.llm.near_duplicates import near_duplicates
@@ -46,6 +49,12 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes left in each document once strings of 50 bytes known from earlier documents are taken out."""
+    left = remove_repeated_bytes(table(spark, root, "documents"), window=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of each document under a unigram model of the vocabulary."""
     return token_counts.count_tokens(table(spark, root, "documents"), byte_pairs.read_ranks(os.environ["TOKENIZER_DIR"]))
@@ -73,3 +82,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = quality.score(documents, quality.train(documents, labels))
     return scored.select("doc_id", (~quality.for_training(F.col("doc_id"))).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_code_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of all vectors, with their errors and those of all vectors of the same label."""
+    coded, books = vector_codes.quantize(table(spark, root, "embeddings"))
+    coded = cut_lineage(coded)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
