@@ -29,12 +29,12 @@ from peerlab.llm.arrays import _BYTE, text_buffer, window_hashes
 
 #: Bytes of text in a shard, and of stretches indexed together.
 SHARD_BYTES = 4 << 20
-INDEX_BYTES = 2 << 20
+INDEX_BYTES = 1 << 20
 #: Occurrences of an anchor above which its windows are dealt by their own hash, each on its own.
 COMMON = 100_000
 #: Most windows in a stretch; longer runs are sent as several.
 STRETCH = 1 << 10
-_STEP = 1 << 18
+_STEP = 1 << 16
 _LAST = np.iinfo(np.int64).max
 
 
@@ -58,9 +58,11 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.n
     start, anchor = np.concatenate(starts), np.concatenate(anchors)
     # Windows may not cross the end of their document: cut there, and leave out those that do.
     ends = offsets[1:]
-    cuts = np.unique(np.concatenate((offsets[:-1], np.maximum(ends - window + 1, offsets[:-1]), np.arange(0, max(total, 0), STRETCH))))
-    cuts = cuts[cuts < total]
-    at = np.union1d(start, cuts)
+    cut = np.zeros(max(total, 0), bool)
+    for places in (start, offsets[:-1], np.maximum(ends - window + 1, offsets[:-1])):
+        cut[places[places < total]] = True
+    cut[::STRETCH] = True
+    at = np.flatnonzero(cut)
     if not len(at):
         return at, at, anchor
     anchor = anchor[np.searchsorted(start, at, "right") - 1]
@@ -142,25 +144,33 @@ _SENT = pa.schema([("key", pa.int64()), ("shard", pa.int64()), ("stretch", pa.bi
                    ("first", pa.int64()), ("last", pa.int64())])
 
 
+def _order(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions sorted by two small numbers each, and where in that order the numbers change."""
+    both = (high << int(low.max()).bit_length()) | low
+    place = len(both).bit_length()
+    if int(both.max()).bit_length() + place < 64:  # sorting numbers that end in their position is several times faster
+        ranked = np.sort(both << place | np.arange(len(both)))
+        order = ranked & ((1 << place) - 1)
+        ranked >>= place
+    else:
+        order = np.argsort(both)
+        ranked = both[order]
+    return order, np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+
+
 def _contexts(text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions sorted by the ``window`` letters that follow, and where in that order these letters change."""
-    size = min(window, 7)
-    key = np.zeros(len(text), np.int64)
-    for i in range(size):  # nine bits a letter
-        key <<= 9
-        key[: len(text) - i] |= text[i:]
+    size, rank = 1, text
     while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-        if size == window:
-            return order, np.flatnonzero(new)
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(new)
         step = min(size, window - size)
-        key = rank * (len(text) + 1)
-        key[:-step] += rank[step:]
+        following = np.zeros_like(rank)
+        following[:-step or None] = rank[step:]
+        order, begin = _order(rank, following)
         size += step
+        if size == window:
+            return order, begin
+        rank = np.empty_like(rank)
+        rank[order] = np.repeat(np.arange(1, len(begin) + 1), np.diff(np.append(begin, len(rank))))
 
 
 class RunIndex:
@@ -176,8 +186,12 @@ class RunIndex:
         self.text = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8).astype(np.int64) + 1
         self.text[self.ends] = 0
         self.n = len(self.text)
-        order, self.contexts = _contexts(self.text, window)
-        self.earliest = np.minimum.reduceat(np.repeat(owners, self.sizes + 1)[order], self.contexts)
+        order, self.first = _contexts(self.text, window)
+        self.context = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, self.n)))
+        self.earliest = np.minimum.reduceat(np.repeat(owners, self.sizes + 1)[order], self.first)
+        row = np.empty(self.n, np.int64)
+        row[order] = np.arange(self.n)
+        self.entries = row[self.ends - window]  # row of each stretch's last window
         before = self.text[order - 1]
         run = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
         letter, length = before[run], np.diff(np.append(run, self.n))
@@ -196,19 +210,19 @@ class RunIndex:
     def earliest_owners(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Stretch, window number in it and earliest document, for every window of every stretch."""
         order = np.argsort(-self.sizes, kind="stable")
-        ends, sizes = self.ends[order], self.sizes[order]
-        low, high = np.zeros(len(order), np.int64), np.full(len(order), self.n)
-        found = []
-        for read in range(1, int(sizes[0]) + 1):
-            going = int(np.searchsorted(-sizes, -read, "right"))
-            letter = self.text[ends[:going] - read]
-            low, high = self._step(letter, low[:going]), self._step(letter, high[:going])
-            if read >= self.window:
-                # The matches of one byte too many lie among the rows of one context: take them all.
-                context = np.searchsorted(self.contexts, low, "right") - 1
-                low, high = self.contexts[context], np.append(self.contexts, self.n)[context + 1]
-                found.append((order[:going], sizes[:going] - read, self.earliest[context]))
-        return tuple(np.concatenate(column) for column in zip(*found))
+        last = self.sizes[order] - self.window
+        ends, row = self.ends[order], self.entries[order]
+        found = np.zeros(self.n, np.int64)
+        for back in range(int(last[0]) + 1):
+            going = int(np.searchsorted(-last, -back, "right"))
+            at = ends[:going] - self.window - back
+            if back:
+                # One byte more matches somewhere among the rows of one context: go on from its first row.
+                row = self._step(self.text[at], self.first[self.context[row[:going]]])
+            found[at] = self.earliest[self.context[row[:going]]]
+        count = self.sizes - self.window + 1
+        stretch, at = _spread(self.ends - self.sizes, count)
+        return stretch, at - np.repeat(self.ends - self.sizes, count), found[at]
 
 
 def _repeats(rows: pa.Table, window: int) -> pa.RecordBatch:
@@ -218,8 +232,6 @@ def _repeats(rows: pa.Table, window: int) -> pa.RecordBatch:
     owners = np.full(len(stretches), _LAST)
     np.minimum.at(owners, which, rows.column("first").to_numpy())
     stretch, start, earliest = RunIndex(list(stretches), owners, window).earliest_owners()
-    order = np.lexsort((start, stretch))
-    stretch, start, earliest = stretch[order], start[order], earliest[order]
     begin = np.flatnonzero(np.concatenate(([True], (stretch[1:] != stretch[:-1]) | (earliest[1:] != earliest[:-1]))))
     count = np.diff(np.append(begin, len(start)))
     stretch, start, earliest = stretch[begin], start[begin], earliest[begin]
