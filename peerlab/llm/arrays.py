@@ -161,6 +161,26 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str, text: str, limit: int) -> Iterator[pa.Table]:
+    """Batches sorted by ``key`` as tables of about ``limit`` bytes in the column ``text``; no key is in two of them."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        _, at = text_buffer(batch.column(text))
+        edges = np.flatnonzero(np.concatenate(([keys[0] != last], keys[1:] != keys[:-1])))
+        lo = 0
+        while (i := int(np.searchsorted(at[edges], at[lo] + limit - size))) < len(edges):
+            held.append(batch.slice(lo, edges[i] - lo))
+            yield pa.Table.from_batches(held)
+            held, size, lo, edges = [], 0, edges[i], edges[i + 1:]
+        held.append(batch.slice(lo))
+        size, last = size + int(at[-1] - at[lo]), keys[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress integers by byte plane: high bytes of alike or ascending-difference values nearly vanish."""
     planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)

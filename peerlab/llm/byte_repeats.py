@@ -18,14 +18,12 @@ A shard of documents sends each distinct stretch once, so copies cost one entry
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlab.llm.arrays import _BYTE, text_buffer, window_hashes
+from peerlab.llm.arrays import _BYTE, text_buffer, whole_keys, window_hashes
 
 #: Bytes of text in a shard, and of stretches indexed together.
 SHARD_BYTES = 4 << 20
@@ -253,29 +251,9 @@ def _spread(begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner, np.arange(len(owner)) + np.repeat(begin - np.concatenate(([0], np.cumsum(count)[:-1])), count)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches sorted by key as tables of about ``INDEX_BYTES`` of text; no key is in two of them."""
-    held, size, last = [], 0, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column("key").to_numpy()
-        _, text = text_buffer(batch.column("stretch"))
-        edges = np.flatnonzero(np.concatenate(([keys[0] != last], keys[1:] != keys[:-1])))
-        lo = 0
-        while (i := int(np.searchsorted(text[edges], text[lo] + INDEX_BYTES - size))) < len(edges):
-            held.append(batch.slice(lo, edges[i] - lo))
-            yield pa.Table.from_batches(held)
-            held, size, lo, edges = [], 0, edges[i], edges[i + 1:]
-        held.append(batch.slice(lo))
-        size, last = size + int(text[-1] - text[lo]), keys[-1]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _indexed(window: int):
     def run(batches):
-        for rows in _slices(batches):
+        for rows in whole_keys(batches, "key", "stretch", INDEX_BYTES):
             yield _repeats(rows, window)
 
     return run

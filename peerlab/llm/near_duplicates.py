@@ -9,9 +9,14 @@ pairs within that distance meet under a common key. ``chunks`` is chosen so that
 pair at the similarity threshold stays within the distance but for one in 100,000.
 
 Pairs that meet under a key are compared by a two-bit summary of the signature and
-joined to loose groups. Documents of one loose group are then compared on their
-full shingle sets. Copies of one shingle set take part once, through their smallest
-id. Links are kept as spanning trees, never as all pairs of a group.
+joined to loose groups. A few chunks are indexed first. The others then link only
+documents of different groups, so a large group is not linked anew under each key.
+
+Documents of one loose group are compared on their full shingle sets. A large group is
+dealt over many tasks, and its first document goes to each of them. Only documents
+that this leaves unlinked are compared with those of other tasks. Copies of one shingle
+set take part once, through their smallest id. Links are kept as spanning trees, never
+as all pairs of a group.
 """
 
 from __future__ import annotations
@@ -21,15 +26,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlab.functions.components import connected_components
 from peerlab.functions.iteration import cut_lineage, release
 from peerlab.llm.arrays import (by_size, groups, mix, sequence_hash, text_buffer, window_hashes,
-                                word_hashes, word_spans)
+                                whole_keys, word_hashes, word_spans)
 
 CHUNK = 5
+#: Chunks indexed before the others.
+FIRST_CHUNKS = 2
+#: Bytes of signatures' summaries searched at a time.
+KEYS_BYTES = 8 << 20
 #: Members of a key compared pair by pair; a fuller key joins all its members to its first one.
 FULL_KEY = 1000
 #: Members of a key within one batch beyond which they are tied to the batch's first one right away.
@@ -101,8 +110,8 @@ def _signatures(size: int, positions: int):
     return run
 
 
-def _keys(positions: int):
-    """Index entries of each signature: a key for each chunk and position left out, with id and summary."""
+def _keys(positions: int, chosen: slice):
+    """Index entries of each signature: a key for each position left out of each chosen chunk, with group and summary."""
     chunks = positions // CHUNK
     weights = mix(np.arange(1, positions + 1, dtype=np.uint64)) | np.uint64(1)
     names = mix(np.arange(1, positions + 1, dtype=np.uint64) + np.uint64(1 << 32)).reshape(chunks, CHUNK)
@@ -115,41 +124,39 @@ def _keys(positions: int):
                 continue
             signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").reshape(n, positions)
             signed = signed.astype(np.uint64)
-            terms = (mix(signed + np.uint64(1)) * weights).reshape(n, chunks, CHUNK)
-            keys = mix(terms.sum(axis=2, dtype=np.uint64)[:, :, None] - terms + names[None]).reshape(n, -1)
+            terms = (mix(signed + np.uint64(1)) * weights).reshape(n, chunks, CHUNK)[:, chosen]
+            keys = mix(terms.sum(axis=2, dtype=np.uint64)[:, :, None] - terms + names[None, chosen]).reshape(n, -1)
             bits = np.zeros((n, -(-positions // 32) * 32), np.uint64)
             bits[:, :positions] = signed & np.uint64(3)
-            summary = (bits.reshape(n, -1, 32) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)
-            per = keys.shape[1]
-            entries = _thinned(keys.ravel(), np.repeat(batch.column("id").to_numpy(), per),
-                               np.repeat(summary, per, axis=0))
+            summary = (bits.reshape(n, -1, 32) << shifts).sum(axis=2, dtype=np.uint64)
+            keys, row, hub = _thinned(keys.ravel(), np.repeat(np.arange(n), keys.shape[1]))
+            texts = pa.array([v.tobytes() for v in summary], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(entries[0].view(np.int64)), pa.array(entries[1]),
-                 *(pa.array(entries[2][:, c]) for c in range(summary.shape[1]))],
-                names=["key", "id", *(f"bits_{c}" for c in range(summary.shape[1]))])
+                [pa.array(keys.view(np.int64)), batch.column("group").take(pa.array(row)), texts.take(pa.array(row)), pa.array(hub)],
+                names=["key", "group", "summary", "hub"])
 
     return run
 
 
-def _thinned(keys: np.ndarray, ids: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index entries in which no key has very many members from this batch.
+def _thinned(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index entries ``(key, row, hub)`` in which no key has very many members from this batch.
 
-    Of a crowded key only the first member stays. Every other member gets a key of
-    its own, which it shares with the first under one summary, so they get linked.
+    Of a crowded key only the first member stays, as a hub: it is linked to all others it meets there.
+    Every other member gets a key of its own, under which it meets the hub.
     """
     order = np.argsort(keys, kind="stable")
     ranked = keys[order]
     new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
     begin = np.flatnonzero(new)
-    crowded = np.repeat(np.diff(np.append(begin, len(keys))) > BATCH_KEY, np.diff(np.append(begin, len(keys))))
+    count = np.diff(np.append(begin, len(keys)))
+    crowded = np.repeat(count > BATCH_KEY, count)
+    hub = np.zeros(len(keys), bool)
+    hub[order[crowded & new]] = True
     moved = order[crowded & ~new]
-    if not len(moved):
-        return keys, ids, bits
-    first = order[np.repeat(begin, np.diff(np.append(begin, len(keys))))[crowded & ~new]]
+    first = order[np.repeat(begin, count)[crowded & ~new]]
     keys = keys.copy()
-    keys[moved] = mix(keys[moved] ^ mix(ids[moved].astype(np.uint64)))
-    return (np.concatenate((keys, keys[moved])), np.concatenate((ids, ids[first])),
-            np.concatenate((bits, bits[moved])))
+    keys[moved] = mix(keys[moved] ^ mix(rows[moved].astype(np.uint64) + np.uint64(1)))
+    return np.append(keys, keys[moved]), np.append(rows, rows[first]), np.append(hub, np.ones(len(moved), bool))
 
 
 def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -175,40 +182,50 @@ def _spanning(alike: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _loose_links(most: int):
-    """Spanning links of the signatures under each key that differ in at most ``most`` summary positions."""
+    """Spanning links between the groups under each key whose signatures differ in at most ``most`` summary positions."""
 
     def run(batches):
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        key, ids = table.column("key").to_numpy(), table.column("id").to_numpy()
-        bits = np.stack([table.column(c).to_numpy() for c in table.column_names[2:]], axis=1).view(np.uint64)
-        order = np.lexsort((ids, key))
-        key, ids, bits = key[order], ids[order], bits[order]
-        cuts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
-        sizes = np.diff(cuts)
-        pairs = cuts[:-1][sizes == 2]
-        pairs = pairs[_differing(bits[pairs], bits[pairs + 1]) <= most]
-        left, right = [ids[pairs + 1]], [ids[pairs]]
-        for lo, n in zip(cuts[:-1][sizes > 2], sizes[sizes > 2]):
-            own = ids[lo: lo + n]
-            if n > FULL_KEY:
-                left.append(own[1:])
-                right.append(np.full(n - 1, own[0]))
-                continue
-            own_bits = bits[lo: lo + n]
-            edges = _spanning(_differing(own_bits[:, None], own_bits[None]) <= most)
-            if edges:
-                a, b = np.array(edges).T
-                left.append(own[a])
-                right.append(own[b])
-        both = np.unique(np.stack([np.concatenate(left), np.concatenate(right)], axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+        for table in whole_keys(batches, "key", "summary", KEYS_BYTES):
+            key, group, hub = (table.column(c).to_numpy() for c in ("key", "group", "hub"))
+            bits = np.frombuffer(text_buffer(table.column("summary"))[0].tobytes(), np.uint64).reshape(len(key), -1)
+            cuts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
+            sizes = np.diff(cuts)
+            pairs = cuts[:-1][sizes == 2]
+            near = (_differing(bits[pairs], bits[pairs + 1]) <= most) | hub[pairs] | hub[pairs + 1]
+            left, right = [group[pairs + 1][near]], [group[pairs][near]]
+            for lo, n in zip(cuts[:-1][sizes > 2], sizes[sizes > 2]):
+                own, own_bits = group[lo: lo + n], bits[lo: lo + n]
+                if (own == own[0]).all():
+                    continue
+                if n > FULL_KEY or hub[lo: lo + n].any():
+                    left.append(own[1:])
+                    right.append(np.full(n - 1, own[0]))
+                    continue
+                alike = (_differing(own_bits[:, None], own_bits[None]) <= most) | (own[:, None] == own[None])
+                edges = np.array(_spanning(alike)).reshape(-1, 2)
+                left.append(own[edges[:, 0]])
+                right.append(own[edges[:, 1]])
+            a, b = np.concatenate(left), np.concatenate(right)
+            both = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
     return run
 
 
+def _linked(sets: DataFrame, positions: int, percent: int, chosen: slice) -> DataFrame:
+    """Links ``(a, b)`` between the groups of ``(group, signature)`` that meet under keys of the chosen chunks."""
+    return (sets.mapInArrow(_keys(positions, chosen), "key long, group long, summary binary, hub boolean")
+            .repartition("key").sortWithinPartitions("key")
+            .mapInArrow(_loose_links(summary_distance(percent, positions)), "a long, b long"))
+
+
+def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with their groups joined along ``links``."""
+    joined = connected_components(links, "a", "b")
+    return members.join(joined.withColumnRenamed("node", "group"), "group", "left").withColumn(
+        "group", F.coalesce("component", "group")).drop("component")
+
+
 def _similar(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Spanning links of the sets whose intersection is at least ``percent`` % of their union."""
     sizes = np.array([len(s) for s in sets])
@@ -256,35 +273,39 @@ def _confirmed(size: int, percent: int):
     return run
 
 
-def _tasks(members: DataFrame, percent: int) -> DataFrame:
-    """``(id, task)``: tasks of bounded weight in which every pair that can be similar meets.
+def _blocks(weight: Column) -> Column:
+    return F.ceil(weight / TASK_WEIGHT)
+
 
-    A small group is one task. A large one is split by set size: similar sets lie in the same or in
-    neighbouring size classes. Classes are dealt into blocks, and every two blocks meet in a task.
+def _tasks(members: DataFrame) -> DataFrame:
+    """``(id, task)``: each group of several documents in tasks of bounded weight, its first document in all of them."""
+    groups = (members.groupBy("group").agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("c")).where("c > 1")
+              .select("group", _blocks(F.col("w")).alias("n")))
+    blocks = F.when(F.col("id") == F.col("group"), F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("id"), F.col("n"))))
+    return (members.join(groups, "group").withColumn("block", F.explode(blocks))
+            .select("id", F.xxhash64("group", "block").alias("task")))
+
+
+def _remaining_tasks(members: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """``(id, task)`` in which every pair of a divided group meets that ``confirmed`` links leave apart.
+
+    The part of a group that is linked already need not be compared in itself. Each of its
+    blocks meets every block of the other documents, and these meet one another.
     """
-    width = 1.0001 * math.log(100 / percent)
-    sized = members.withColumn("class", F.floor(F.log("n_shingles") / width))
-    weight = F.sum(F.col("n_shingles") + 100)
-    classes = (sized.groupBy("component", "class").agg(weight.alias("w"), F.count(F.lit(1)).alias("c"))
-               .groupBy("component")
-               .agg(F.sum("w").alias("w"), F.sum("c").alias("c"),
-                    F.map_from_entries(F.collect_list(F.struct(
-                        "class", F.ceil(2 * F.col("w") / TASK_WEIGHT).alias("n")))).alias("blocks"))
-               .where("c > 1").withColumn("blocks", F.when(F.col("w") > TASK_WEIGHT, F.col("blocks"))))
-    blocks = "coalesce(blocks[class{0}], 0)"
-    met = F.expr(f"""
-        CASE WHEN blocks IS NULL THEN array(xxhash64(component))
-        ELSE concat(
-          transform(sequence(0L, {blocks.format('')} - 1),
-                    x -> xxhash64(component, class, least(x, block), class, greatest(x, block))),
-          transform(filter(sequence(0L, greatest({blocks.format(' + 1')} - 1, 0L)), x -> x < {blocks.format(' + 1')}),
-                    x -> xxhash64(component, class, block, class + 1, x)),
-          transform(filter(sequence(0L, greatest({blocks.format(' - 1')} - 1, 0L)), x -> x < {blocks.format(' - 1')}),
-                    x -> xxhash64(component, class - 1, x, class, block))) END""")
-    return (sized.join(classes.select("component", "blocks"), "component")
-            .withColumn("block", F.when(F.col("blocks").isNotNull(),
-                                        F.pmod(F.xxhash64("id"), F.col("blocks")[F.col("class")])))
-            .select("id", F.explode(met).alias("task")))
+    linked = (members.join(confirmed.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("part", F.coalesce("component", "id")).drop("component"))
+    parts = linked.groupBy("group", "part").agg(F.sum("weight").alias("w"))
+    groups = (parts.groupBy("group").agg(F.sum("w").alias("w"), F.max(F.struct("w", "part")).alias("main"))
+              .where((F.col("w") > TASK_WEIGHT) & (F.col("main.w") < F.col("w")))
+              .select("group", F.col("main.part").alias("main"), _blocks(F.col("main.w")).alias("inner"),
+                      _blocks(F.col("w") - F.col("main.w")).alias("outer")))
+    return linked.join(groups, "group").select("id", F.explode(F.expr("""
+        CASE WHEN part = main
+             THEN transform(sequence(1L, outer), x -> xxhash64(group, 'inner', pmod(xxhash64(id), inner), x - 1))
+             ELSE concat(transform(sequence(1L, inner), x -> xxhash64(group, 'inner', x - 1, pmod(xxhash64(id), outer))),
+                         transform(sequence(1L, outer), x -> xxhash64(group, 'outer', least(x - 1, pmod(xxhash64(id), outer)),
+                                                                      greatest(x - 1, pmod(xxhash64(id), outer))))) END""")).alias("task"))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -308,19 +329,25 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     same_set = ["set_1", "set_2", "n_shingles"]
     sets = (signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same_set)
             .agg(F.min(F.struct("id", "signature")).alias("first")).select(*same_set, "first.*"))
-    summaries = ", ".join(f"bits_{c} long" for c in range(-(-positions // 32)))
-    loose = (sets.select("id", "signature").mapInArrow(_keys(positions), f"key long, id long, {summaries}")
-             .repartition("key").mapInArrow(_loose_links(summary_distance(percent, positions)), "a long, b long"))
-    grouped = connected_components(loose, "a", "b")
-    tasks = _tasks(sets.select("id", "n_shingles").join(grouped.withColumnRenamed("node", "id"), "id"), percent)
-    links = (docs.join(tasks, "id").repartition("task").sortWithinPartitions("task")
-             .mapInArrow(_confirmed(shingle, percent), "a long, b long"))
+    members = sets.select("id", F.col("id").alias("group"), (F.col("n_shingles") + 100).alias("weight"), "signature")
+    members = cut_lineage(_regrouped(members, _linked(members, positions, percent, slice(0, FIRST_CHUNKS))))
+    grouped = cut_lineage(_regrouped(members, _linked(members, positions, percent, slice(FIRST_CHUNKS, None))).drop("signature"))
+    release(members)
+
+    def compared(tasks: DataFrame) -> DataFrame:
+        return (docs.join(tasks, "id").repartition("task").sortWithinPartitions("task")
+                .mapInArrow(_confirmed(shingle, percent), "a long, b long"))
+
     # Rows that repeat an id with another text tie the sets of both texts together.
     repeated = (signed.where("n_shingles > 0 AND id IS NOT NULL").join(sets.select(*same_set, F.col("id").alias("b")), same_set)
                 .where("id != b").select(F.col("id").alias("a"), "b"))
-    components = (connected_components(links.unionByName(repeated), "a", "b")
-                  .select(F.col("node").alias("id"), "component"))
-    release(grouped)
+    links = cut_lineage(compared(_tasks(grouped)).unionByName(repeated))
+    components = connected_components(links, "a", "b")
+    rest = cut_lineage(_remaining_tasks(grouped, components))
+    if not rest.isEmpty():
+        components = connected_components(links.unionByName(compared(rest)), "a", "b")
+    release(links, rest, grouped)
+    components = components.select(F.col("node").alias("id"), "component")
     return (signed.join(components, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "id").alias("component_id"))

@@ -53,12 +53,40 @@ def test_matches_all_pairs(spark, monkeypatch, shingle, percent, weight):
     assert got == brute(docs, shingle, percent)
 
 
-def test_crowded_keys_keep_their_links():
+@pytest.mark.parametrize("batch", [50, 1000])
+def test_crowded_keys_keep_their_links(spark, batch):
+    """Under one key, alike signatures of two batches end up in one group, however crowded the key is in one of them."""
     import numpy as np
-    keys, ids, bits = nd._thinned(np.full(300, 7, np.uint64), np.arange(300), np.arange(300)[:, None])
-    assert (keys == 7).sum() == 1 and len(keys) == 300 + 299
-    assert all(len(set(bits[keys == k].ravel())) == 1 for k in set(keys) - {7})
-    assert {int(ids[keys == k].min()) for k in set(keys)} == {0}
+    import pyarrow as pa
+    rng = np.random.default_rng(5)
+    signed = rng.integers(0, 1 << 16, (400, 40)).astype("<u2")
+    signed[:, :5] = 7  # one chunk is the same in all
+    signed[-1] = signed[150]  # the last batch's member is alike to one that is not its batch's first
+    table = pa.table({"group": np.arange(400), "signature": [row.tobytes() for row in signed]})
+    keys = pa.Table.from_batches(list(nd._keys(40, slice(0, 1))(table.slice(0, 390).to_batches()))
+                                 + list(nd._keys(40, slice(0, 1))(table.slice(390).to_batches()))).sort_by("key")
+    links = pa.Table.from_batches(list(nd._loose_links(4)(keys.to_batches(batch)))).to_pylist()
+    label = list(range(400))
+    for link in links:
+        old, new = label[link["a"]], label[link["b"]]
+        label = [new if x == old else x for x in label]
+    assert label[399] == label[150]
+
+
+def test_tasks_hold_few_copies_of_a_text(spark, monkeypatch):
+    """All but three documents of a large group are linked; each goes to few tasks, and unlinked ones meet all others."""
+    monkeypatch.setattr(nd, "TASK_WEIGHT", 2000)
+    members = spark.range(1000).selectExpr("id", "0L AS group", "200L AS weight")
+    first = nd._tasks(members).collect()
+    assert len(first) == 999 + 100
+    confirmed = spark.range(997).selectExpr("id AS node", "0L AS component")
+    rest = nd._remaining_tasks(members, confirmed).collect()
+    met = {}
+    for r in rest:
+        met.setdefault(r.task, set()).add(r.id)
+    assert all(any({a, b} <= ids for ids in met.values()) for a in (997, 998, 999) for b in range(1000))
+    assert len(rest) <= 997 + 3 * 101
+    assert nd._remaining_tasks(members, spark.range(1000).selectExpr("id AS node", "0L AS component")).isEmpty()
 
 
 def test_empty_table_and_missing_or_repeated_ids(spark):
