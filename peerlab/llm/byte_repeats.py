@@ -13,13 +13,17 @@ streamed through the index backwards: the interval of rows that match the last b
 read is narrowed until it covers a whole window, and moves on by one byte a step. The
 sample at its start tells whether an earlier document has the window.
 
-A shard of documents sends each distinct stretch once, so copies cost one entry per shard.
+A shard of documents sends each distinct stretch once. Whole copies of earlier texts lose all
+their bytes, so they are told apart by their digests and send nothing.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,8 @@ COMMON = 100_000
 #: Most windows in a stretch; longer runs are sent as several.
 STRETCH = 1 << 10
 _STEP = 1 << 16
+#: Bits of an anchor's hash that are not sent; anchors alike in the others count as one.
+SHORTENED = np.uint64(16)
 _LAST = np.iinfo(np.int64).max
 
 
@@ -80,44 +86,79 @@ def _owner(ids: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ids[np.searchsorted(offsets, at, "right") - 1]
 
 
+def _digests(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers for each text; the second is never 0."""
+    raw = memoryview(np.ascontiguousarray(data))
+    found = np.frombuffer(b"".join(blake2b(raw[lo:hi], digest_size=16).digest() for lo, hi in zip(offsets, offsets[1:])), "<i8")
+    return found.reshape(-1, 2) | np.array([0, 1])
+
+
 def _anchors(window: int):
-    """Each anchor of a shard once: how often it occurs, and whether in several documents."""
+    """Each anchor of a shard once: how often it occurs, and whether in several documents.
+
+    Then each text once, under its digest: ``second`` is 0 for anchors, ``first`` the smallest id with the text.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
         _, ids, data, offsets = _in_order(table)
         at, _, anchor = _stretches(data, offsets, window)
+        anchor >>= SHORTENED
         order = np.argsort(anchor, kind="stable")
         ranked, owner = anchor[order], _owner(ids, offsets, at[order])
         begin = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1]))) if len(at) else np.zeros(0, np.int64)
         end = np.append(begin, len(at))[1:]
-        return pa.table({"anchor": ranked[begin].view(np.int64), "shard": np.full(len(begin), shard), "n": (end - begin).astype(np.int32),
-                         "several": owner[begin] != owner[end - 1]})
+        texts, where = np.unique(_digests(data, offsets), axis=0, return_index=True)
+        none = np.zeros(len(begin), np.int64)
+        return pa.table({"anchor": np.append(ranked[begin].view(np.int64), texts[:, 0]), "second": np.append(none, texts[:, 1]),
+                         "shard": np.full(len(begin) + len(texts), shard), "n": np.append(end - begin, np.zeros(len(texts), np.int64)),
+                         "several": np.append(owner[begin] != owner[end - 1], np.ones(len(texts), bool)), "first": np.append(none, ids[where])})
 
     return run
 
 
 def _shared(anchors: DataFrame) -> DataFrame:
-    """``(shard, anchor, common)`` of the anchors that several documents have."""
-    same = Window.partitionBy("anchor")
+    """Anchors that several documents have, and texts with the smallest id that has them, for each shard with them."""
+    same = Window.partitionBy("anchor", "second")
     return (anchors.withColumn("shared", F.max("several").over(same) | (F.min("shard").over(same) != F.max("shard").over(same)))
-            .withColumn("common", F.sum("n").over(same) > COMMON).where("shared").select("shard", "anchor", "common"))
+            .withColumn("common", F.sum("n").over(same) > COMMON).withColumn("first", F.min("first").over(same))
+            .where("shared").select("shard", "anchor", "second", "common", "first"))
+
+
+def _earliest_with(texts: pa.Table, digests: np.ndarray) -> np.ndarray:
+    """The smallest id that has each text."""
+    first = dict(zip(zip(texts.column("anchor").to_pylist(), texts.column("second").to_pylist()), texts.column("first").to_pylist()))
+    return np.array([first[one, two] for one, two in digests.tolist()], np.int64)
 
 
 def _sent(window: int):
-    """Distinct stretches under shared anchors, with their places in the shard and its first and last id that has them."""
+    """Distinct stretches under shared anchors, with their places in the shard and the ids that have them.
+
+    ``first`` is the smallest of these ids, and ``more`` what the largest has above it. A copy of an
+    earlier text is sent as an empty stretch, with ``more`` as its number of windows.
+    """
 
     def run(table: pa.Table, shared: pa.Table) -> pa.Table:
-        if not table.num_rows or not shared.num_rows:
+        if not table.num_rows:
             return _SENT.empty_table()
         shard = table.column("shard")[0].as_py()
         _, ids, data, offsets = _in_order(table)
+        is_text = pc.not_equal(shared.column("second"), 0)
+        earliest, size = _earliest_with(shared.filter(is_text), _digests(data, offsets)), np.diff(offsets)
+        copies = (earliest < ids) & (size >= window)
+        whole = pa.table([offsets[:-1][copies], np.full(copies.sum(), shard), [b""] * copies.sum(),
+                          [p.tobytes() for p in offsets[:-1][copies].astype("<u4")], earliest[copies], size[copies] - window + 1], schema=_SENT)
+        shared = shared.filter(pc.invert(is_text))
         at, count, anchor = _stretches(data, offsets, window)
+        own = ~_owner(copies, offsets, at)
+        at, count, anchor = at[own], count[own], anchor[own]
+        if not len(at) or not shared.num_rows:
+            return whole
         wanted = shared.column("anchor").to_numpy().view(np.uint64)
         order = np.argsort(wanted)
         wanted, common = wanted[order], shared.column("common").to_numpy(zero_copy_only=False)[order]
-        found = np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)
-        chosen = wanted[found] == anchor
+        found = np.minimum(np.searchsorted(wanted, anchor >> SHORTENED), len(wanted) - 1)
+        chosen = wanted[found] == anchor >> SHORTENED
         at, count, key, single = at[chosen], count[chosen], anchor[chosen], common[found[chosen]]
         if single.any():
             _, each = _spread(at[single], count[single])
@@ -128,18 +169,19 @@ def _sent(window: int):
             order = np.argsort(at)
             at, count, key = at[order], count[order], key[order]
         raw, places = data.tobytes(), {}
-        for a, n, k in zip(at.tolist(), count.tolist(), key.view(np.int64).tolist()):
+        for a, n, k in zip(at.tolist(), count.tolist(), (key >> np.uint64(32)).astype(np.int64).tolist()):
             places.setdefault((k, raw[a: a + n + window - 1]), []).append(a)
         first = _owner(ids, offsets, np.array([p[0] for p in places.values()], np.int64))
         last = _owner(ids, offsets, np.array([p[-1] for p in places.values()], np.int64))
-        return pa.table([[k for k, _ in places], np.full(len(places), shard), [t for _, t in places],
-                         [np.array(p, "<i8").tobytes() for p in places.values()], first, last], schema=_SENT)
+        parts = pa.table([[k for k, _ in places], np.full(len(places), shard), [t for _, t in places],
+                          [np.array(p, "<u4").tobytes() for p in places.values()], first, last - first], schema=_SENT)
+        return pa.concat_tables([whole, parts])
 
     return run
 
 
 _SENT = pa.schema([("key", pa.int64()), ("shard", pa.int64()), ("stretch", pa.binary()), ("places", pa.binary()),
-                   ("first", pa.int64()), ("last", pa.int64())])
+                   ("first", pa.int64()), ("more", pa.int64())])
 
 
 def _order(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,14 +277,14 @@ def _repeats(rows: pa.Table, window: int) -> pa.RecordBatch:
     stretch, start, earliest = stretch[begin], start[begin], earliest[begin]
     first = np.searchsorted(stretch, np.arange(len(stretches) + 1))
     row, run = _spread(first[which], np.diff(first)[which])
-    later = earliest[run] < rows.column("last").to_numpy()[row]
+    later = earliest[run] < (rows.column("first").to_numpy() + rows.column("more").to_numpy())[row]
     row, run = row[later], run[later]
     sent = rows.select(["shard", "places"]).take(row).combine_chunks()
     return pa.RecordBatch.from_arrays([*(pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in sent.columns),
-                                       pa.array(start[run]), pa.array(count[run]), pa.array(earliest[run])], names=_MARKS.names)
+                                       pa.array(start[run]), pa.array(count[run]), pa.array(earliest[run])], names=_MARKS)
 
 
-_MARKS = pa.schema([("shard", pa.int64()), ("places", pa.binary()), ("start", pa.int64()), ("count", pa.int64()), ("earliest", pa.int64())])
+_MARKS = ["shard", "places", "start", "count", "first"]
 
 
 def _spread(begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -254,7 +296,12 @@ def _spread(begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _indexed(window: int):
     def run(batches):
         for rows in whole_keys(batches, "key", "stretch", INDEX_BYTES):
-            yield _repeats(rows, window)
+            whole = pc.equal(pc.binary_length(rows.column("stretch")), 0)
+            copies, parts = rows.filter(whole), rows.filter(pc.invert(whole))
+            yield from (copies.select(["shard", "places", "first", "more"]).rename_columns(["shard", "places", "first", "count"])
+                        .append_column("start", pa.array(np.zeros(len(copies), np.int64))).select(_MARKS).to_batches())
+            if len(parts):
+                yield _repeats(parts, window)
 
     return run
 
@@ -267,9 +314,9 @@ def _remove(window: int):
             return _RESULT.empty_table()
         table, ids, data, offsets = _in_order(table)
         places = marks.column("places").to_pylist()
-        mark = np.repeat(np.arange(len(places)), [len(p) // 8 for p in places])
-        at = np.frombuffer(b"".join(places), "<i8")
-        later = _owner(ids, offsets, at) > marks.column("earliest").to_numpy()[mark]
+        mark = np.repeat(np.arange(len(places)), [len(p) // 4 for p in places])
+        at = np.frombuffer(b"".join(places), "<u4").astype(np.int64)
+        later = _owner(ids, offsets, at) > marks.column("first").to_numpy()[mark]
         at, mark = at[later] + marks.column("start").to_numpy()[mark[later]], mark[later]
         edge = np.zeros(len(data) + 1, np.int32)
         np.add.at(edge, at, 1)
@@ -304,11 +351,11 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50, id_col: str =
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(size // SHARD_BYTES + 1)))
     shards = dealt.groupBy("shard")
-    shared = _shared(shards.applyInArrow(_anchors(window), "anchor long, shard long, n int, several boolean"))
+    shared = _shared(shards.applyInArrow(_anchors(window), "anchor long, second long, shard long, n long, several boolean, first long"))
     sent = shards.cogroup(shared.groupBy("shard")).applyInArrow(
-        _sent(window), "key long, shard long, stretch binary, places binary, first long, last long")
+        _sent(window), "key long, shard long, stretch binary, places binary, first long, more long")
     marks = (sent.repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_indexed(window), "shard long, places binary, start long, count long, earliest long"))
+             .mapInArrow(_indexed(window), "shard long, places binary, start long, count long, first long"))
     return (shards.cogroup(marks.groupBy("shard"))
             .applyInArrow(_remove(window), "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))

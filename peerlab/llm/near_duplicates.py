@@ -202,7 +202,7 @@ def _loose_links(most: int):
                     right.append(np.full(n - 1, own[0]))
                     continue
                 alike = (_differing(own_bits[:, None], own_bits[None]) <= most) | (own[:, None] == own[None])
-                edges = np.array(_spanning(alike)).reshape(-1, 2)
+                edges = np.array(_spanning(alike), np.int64).reshape(-1, 2)
                 left.append(own[edges[:, 0]])
                 right.append(own[edges[:, 1]])
             a, b = np.concatenate(left), np.concatenate(right)
