@@ -20,12 +20,15 @@ DEFAULT_BLOCK = 1 << 20
 MOST_BLOCKS = 4096
 
 
-def _blocked(df: DataFrame, seq: str, block_size: int, places: DataFrame | None = None) -> DataFrame:
-    """Add ``_block``, ascending with ``seq``. ``places`` may give the values of ``seq`` more cheaply than ``df``."""
+def _blocked(df: DataFrame, seq: str, block_size: int, places: DataFrame | None = None) -> DataFrame | None:
+    """Add ``_block``, ascending with ``seq``; None if all rows fit one block.
+
+    ``places`` may give the values of ``seq`` more cheaply than ``df``.
+    """
     places = (df if places is None else places).select(F.col(seq).cast("double").alias("at"))
     blocks = min(MOST_BLOCKS, math.ceil(places.count() / block_size))
     if blocks < 2:
-        return df.withColumn("_block", F.lit(0))
+        return None
     limits = places.approxQuantile("at", [i / blocks for i in range(1, blocks)], 1 / (4 * blocks))
     splits = [-math.inf, *sorted(set(limits)), math.inf]
     cut = Bucketizer(splits=splits, inputCol="_at", outputCol="_block", handleInvalid="keep")
@@ -45,6 +48,9 @@ def running_sum(df: DataFrame, seq: str, value: str, name: str,
     that is cheaper to compute than ``df``.
     """
     b = _blocked(df, seq, block_size, places)
+    if b is None:
+        within = Window.orderBy(*(order or [seq])).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.sum(value).over(within).cast("long"))
     offsets = (b.groupBy("_block").agg(F.sum(value).alias("_n"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_block")
@@ -76,6 +82,8 @@ def previous_max(df: DataFrame, seq: str, value: str, name: str,
     each other only if they are in different positions of the block sort.
     """
     b = _blocked(df, seq, block_size)
+    if b is None:
+        return df.withColumn(name, F.max(value).over(Window.orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)))
     before = (b.groupBy("_block").agg(F.max(value).alias("_bmax"))
               .withColumn("_before", F.max("_bmax").over(
                   Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
@@ -100,6 +108,7 @@ def prior_per_key(df: DataFrame, keys: list[str], seq: str, specs: dict[str, tup
     """
     agg = {"sum": F.sum, "max": F.max}
     b = _blocked(df, seq, block_size)
+    b = df.withColumn("_block", F.lit(0)) if b is None else b
     inner = Window.partitionBy(*keys, "_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     outer = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     for name, (value, how) in specs.items():

@@ -199,7 +199,12 @@ def record_autotests(commands: DataFrame, checks: DataFrame, p2p: DataFrame, max
 def record_autotests_against(commands: DataFrame, targets: DataFrame, max_verter_id: int,
                              block_size: int = DEFAULT_BLOCK) -> AutotestBatch:
     """:func:`record_autotests` with precomputed :func:`autotest_targets`."""
-    d = (commands.join(targets, ["checked", "task"], "left")
+    return judge_autotests(commands.join(targets, ["checked", "task"], "left"), max_verter_id, block_size)
+
+
+def judge_autotests(commands: DataFrame, max_verter_id: int, block_size: int = DEFAULT_BLOCK) -> AutotestBatch:
+    """:func:`record_autotests` of commands that already have the check they join, or null, as ``target``."""
+    d = (commands
          .withColumn("accepted", F.col("target").isNotNull())
          .withColumn("reason", F.when(F.col("accepted"), F.lit(None).cast("string"))
                      .otherwise(F.lit("no_p2p_success")))

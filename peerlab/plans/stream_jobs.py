@@ -13,6 +13,7 @@ from peerlab.plans.workspace import run_folder
 from peerlab.sources.store import VersionedStore
 from peerlab.sources.tables import SchoolTables
 from peerlab.streaming import jobs
+from peerlab.streaming import standings as live
 from peerlab.streaming.io import KeyedChangelog, table_stream
 
 
@@ -55,3 +56,11 @@ def stream_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
                                        f"{work}/checkpoint"):
         q.awaitTermination()
     return jobs.daily_visitors(visitors, entries)
+
+
+def live_standings(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "live_standings")
+    t, store = SchoolTables(spark, root), VersionedStore(spark, f"{work}/out")
+    live.start_standings(*(_stream(spark, root, name) for name in ("checks", "p2p", "verter", "xp")), t.tasks, store,
+                         f"{work}/checkpoint").awaitTermination()
+    return live.standings(store, t.peers)

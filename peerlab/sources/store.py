@@ -1,34 +1,47 @@
 """A folder of tables kept in versions, for jobs that must be safe to replay.
 
-Layout: ``<root>/<table>/version=<n>/attempt=<id>/part-*.parquet`` for the rows, and
-``<root>/_versions`` for the list of what is published: a row per table and version
-with the attempt that counts and its schema. Rows are written first and published
-in one small commit, so
+Layout: ``<root>/<table>/version=<n>/attempt=<id>/part-*.parquet`` for the rows, and a
+small file per commit in ``<root>/_commits`` that names the attempts that count. Rows are
+written first and published by moving their commit file into place, so
 
 * readers never see half a version, and several tables can appear together;
+* any number of writers can publish to one store at the same time, as none touches another's files;
 * a replay publishes a new attempt in place of its earlier one, also an empty one;
 * an empty version is a version, with a schema.
 
-Files of attempts that were replaced stay where they are. One writer at a time may
-publish to a store.
+Every ``LISTED_EVERY`` commits a list of all that is published is stored, so readers open that list and
+the few commits after it. ``merge`` does the same for rows: it stores many versions of a table as one.
+Files that were replaced stay where they are.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LISTED = "number long, table string, version long, attempt string, schema string"
+from peerlab.sources.files import list_names, read_text, write_text
+
 #: Tables written at the same time; the tail of one write leaves room for the next.
 WRITERS = 4
+LISTED_EVERY = 20
+
+
+class Published(NamedTuple):
+    """A version of a table that counts; ``merged`` are the versions whose rows it has taken over."""
+    table: str
+    version: int
+    attempt: str
+    schema: str
+    merged: list[int]
 
 
 class VersionedStore:
@@ -45,28 +58,63 @@ class VersionedStore:
 
     def write_all(self, tables: dict[str, DataFrame], version: int) -> None:
         """Write several tables and publish them together; if one fails, none appears."""
-        number = len(self._published())
-        attempts = {table: uuid.uuid4().hex for table in tables}
-
-        def write(table: str) -> None:
-            tables[table].write.parquet(f"{self.path(table)}/version={int(version)}/attempt={attempts[table]}")
-
         if len(tables) == 1:
-            write(*tables)
+            attempts = [self._write(*next(iter(tables.items())), version)]
         else:
             with ThreadPoolExecutor(WRITERS) as pool:
-                list(pool.map(inheritable_thread_target(self.spark)(write), tables))
-        rows = [(number + i, table, int(version), attempts[table], df.schema.json())
-                for i, (table, df) in enumerate(tables.items())]
-        self.spark.createDataFrame(rows, _LISTED).coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
-
-    def _published(self) -> list:
-        try:
-            return self.spark.read.schema(_LISTED).parquet(f"{self.root}/_versions").orderBy("number").collect()
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error):
-                return []
-            raise
+                attempts = list(pool.map(inheritable_thread_target(self.spark)(lambda item: self._write(*item, version)), tables.items()))
+        self._commit([Published(table, int(version), attempt, df.schema.json(), [])
+                      for attempt, (table, df) in zip(attempts, tables.items())])
+
+    def _write(self, table: str, df: DataFrame, version: int) -> str:
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{self.path(table)}/version={int(version)}/attempt={attempt}")
+        return attempt
+
+    def _commit(self, entries: list[Published]) -> None:
+        """Publish ``entries`` in a file of their own, named to come after all commits seen so far."""
+        known, names = self._read_commits()
+        name = f"{len(names):012d}-{uuid.uuid4().hex}.json"
+        write_text(self.spark, f"{self.root}/_commits/{name}", json.dumps([e._asdict() for e in entries]))
+        if len(names) % LISTED_EVERY == LISTED_EVERY - 1:
+            known, names = self._read_commits()
+            write_text(self.spark, f"{self.root}/_lists/{len(names):012d}-{uuid.uuid4().hex}.json",
+                       json.dumps({"commits": names, "published": [e._asdict() for e in known]}))
+
+    def _read_commits(self) -> tuple[list[Published], list[str]]:
+        """What is published, and the names of the commits that say so."""
+        known: dict[tuple[str, int], Published] = {}
+        listed: set[str] = set()
+        lists = list_names(self.spark, f"{self.root}/_lists")
+        if lists:
+            last = json.loads(read_text(self.spark, f"{self.root}/_lists/{max(lists)}"))
+            known = {(e["table"], e["version"]): Published(**e) for e in last["published"]}
+            listed = set(last["commits"])
+        names = sorted(list_names(self.spark, f"{self.root}/_commits"))
+        for name in names:
+            if name not in listed:
+                for entry in map(lambda e: Published(**e), json.loads(read_text(self.spark, f"{self.root}/_commits/{name}"))):
+                    for version in entry.merged:
+                        known.pop((entry.table, version), None)
+                    known[entry.table, entry.version] = entry
+        return list(known.values()), names
+
+    def _published(self) -> list[Published]:
+        return self._read_commits()[0]
+
+    def merge(self, table: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store all versions but the last as one, which then stands for all of them.
+
+        ``combine`` turns their rows, with the column ``version``, into those to keep; by default all stay.
+        The last version stays apart, because a stream that starts again may replay it.
+        """
+        found = self.versions(table)
+        old = {v: found[v] for v in sorted(found)[:-1]}
+        if len(old) < 2:
+            return
+        rows = self._read(table, old, None)
+        rows = (combine(rows) if combine else rows).drop("version")
+        self._commit([Published(table, max(old), self._write(table, rows, max(old)), old[max(old)][1].json(), list(old))])
 
     def versions(self, table: str) -> dict[int, tuple[str, T.StructType]]:
         """Attempt and schema of every published version."""
@@ -84,9 +132,9 @@ class VersionedStore:
         return (self.spark.read.option("basePath", self.path(table)).schema(T.StructType(fields + place))
                 .parquet(*folders).drop("attempt"))
 
-    def with_versions(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Rows of all versions, with the column ``version``."""
-        return self._read(table, self.versions(table), schema)
+    def with_versions(self, table: str, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
+        """Rows of all versions, or of those below ``before``, with the column ``version``."""
+        return self._read(table, {v: a for v, a in self.versions(table).items() if before is None or v < before}, schema)
 
     def latest_version(self, table: str) -> int | None:
         """The highest published version."""

@@ -19,20 +19,11 @@ from peerlab.operators import writes
 from peerlab.operators.outcomes import check_outcomes, outcome_rows
 from peerlab.schemas import REVIEW_STATES, XP
 from peerlab.sources.store import VersionedStore
-from peerlab.streaming.io import KeyedChangelog
+from peerlab.streaming.io import KeyedChangelog, start_stream
 
 PAIR = ["checking_peer", "checked_peer"]
 
 
-def _start(df: DataFrame, checkpoint: str, sink, mode: str = "update", available_now: bool = True,
-           name: str | None = None) -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
-    if name:
-        w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
-
-
 def start_ledger(p2p_stream: DataFrame, checks: DataFrame, sink: KeyedChangelog, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """All-time started-review points per (reviewer, reviewed peer).
@@ -46,7 +37,7 @@ def start_ledger(p2p_stream: DataFrame, checks: DataFrame, sink: KeyedChangelog,
     totals = (p2p_stream.where(F.col("state") == "Start").dropDuplicates(["id"])
               .join(owners, "check_id")
               .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("points_amount")))
-    return _start(totals, checkpoint, sink.write_batch, available_now=available_now)
+    return start_stream(totals, checkpoint, sink.write_batch, available_now=available_now)
 
 
 def ledger_changelog(store: VersionedStore) -> KeyedChangelog:
@@ -67,7 +58,7 @@ def start_admit_xp(xp_stream: DataFrame, checks: DataFrame, p2p: DataFrame, vert
     def judge(batch: DataFrame, batch_id: int) -> None:
         writes.commit_xp(store, batch_id, writes.judge_xp(batch, outcomes, fixed_tasks))
 
-    return _start(xp_stream.dropDuplicates(["id"]), checkpoint, judge, mode="append",
+    return start_stream(xp_stream.dropDuplicates(["id"]), checkpoint, judge, mode="append",
                   available_now=available_now)
 
 
@@ -120,18 +111,15 @@ def start_review_events(p2p_commands: DataFrame, verter_commands: DataFrame, sto
                                                     int(ids["verter"]))
         tests = cut_lineage(autotests.new_verter)
         decisions = autotests.decisions
-        store.write("checks", reviews.new_checks, batch_id)
-        store.write("p2p", reviews.new_p2p, batch_id)
-        store.write("verter", tests, batch_id)
-        store.write("decisions", reviews.decisions.select(F.lit("p2p").alias("kind"), "*")
-                    .unionByName(decisions.select(F.lit("verter").alias("kind"), "*")), batch_id)
-        store.write("open_reviews", reviews.open_reviews, batch_id)
-        store.write("ids", _ids_row(spark, max(int(ids["checks"]), writes.max_id(reviews.new_checks)),
-                                    max(int(ids["p2p"]), writes.max_id(reviews.new_p2p)),
-                                    max(int(ids["verter"]), writes.max_id(tests))), batch_id)
+        store.write_all({
+            "checks": reviews.new_checks, "p2p": reviews.new_p2p, "verter": tests, "open_reviews": reviews.open_reviews,
+            "decisions": reviews.decisions.select(F.lit("p2p").alias("kind"), "*")
+            .unionByName(decisions.select(F.lit("verter").alias("kind"), "*")),
+            "ids": _ids_row(spark, max(int(ids["checks"]), writes.max_id(reviews.new_checks)),
+                            max(int(ids["p2p"]), writes.max_id(reviews.new_p2p)), max(int(ids["verter"]), writes.max_id(tests)))}, batch_id)
 
     commands = p2p_part.unionByName(verter_part)
-    return _start(commands, checkpoint, apply, mode="append", available_now=available_now)
+    return start_stream(commands, checkpoint, apply, mode="append", available_now=available_now)
 
 
 def review_event_decisions(store: VersionedStore) -> DataFrame:
@@ -167,7 +155,7 @@ def start_check_outcomes(p2p_stream: DataFrame, verter_stream: DataFrame, checks
         summary = batch.withColumn("verter_passed", F.when(F.col("tested"), F.col("verter_passed")))
         sink.write_batch(outcome_rows(owners.join(summary, "check_id")), batch_id)
 
-    return _start(folded, checkpoint, upsert, available_now=available_now)
+    return start_stream(folded, checkpoint, upsert, available_now=available_now)
 
 
 def outcomes_changelog(store: VersionedStore) -> KeyedChangelog:
@@ -204,8 +192,8 @@ def start_daily_visitors(tt_stream: DataFrame, visitors: KeyedChangelog, entries
                 .agg(F.count(F.lit(1)).alias("visitors")))
     per_id = (e.dropDuplicatesWithinWatermark(["id"]).groupBy(F.col("date").alias("day"))
               .agg(F.count(F.lit(1)).alias("entries")))
-    q1 = _start(per_peer, f"{checkpoint}/visitors", visitors.write_batch, available_now=available_now)
-    q2 = _start(per_id, f"{checkpoint}/entries", entries.write_batch, available_now=available_now)
+    q1 = start_stream(per_peer, f"{checkpoint}/visitors", visitors.write_batch, available_now=available_now)
+    q2 = start_stream(per_id, f"{checkpoint}/entries", entries.write_batch, available_now=available_now)
     return q1, q2
 
 
