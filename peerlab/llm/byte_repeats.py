@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from peerlab.llm.arrays import _BYTE, text_buffer, whole_keys, window_hashes
 
 #: Bytes of text in a shard, and of stretches indexed together.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 12 << 20
 INDEX_BYTES = 1 << 20
 #: Occurrences of an anchor above which its windows are dealt by their own hash, each on its own.
 COMMON = 100_000
@@ -320,11 +320,11 @@ def _remove(window: int):
         at, mark = at[later] + marks.column("start").to_numpy()[mark[later]], mark[later]
         edge = np.zeros(len(data) + 1, np.int32)
         np.add.at(edge, at, 1)
-        np.add.at(edge, at + marks.column("count").to_numpy()[mark] + window - 1, -1)
-        gone = np.cumsum(edge[:-1]) > 0
+        end = at + marks.column("count").to_numpy()[mark] + window - 1
+        np.add.at(edge, end[~np.isin(end, offsets)], -1)  # at the end of a document nothing is left to close
         removed, spans, kept = [], [], []
         for lo, hi in zip(offsets, offsets[1:]):
-            own = gone[lo:hi]
+            own = np.cumsum(edge[lo:hi]) > 0  # no marked window crosses documents
             removed.append(int(own.sum()))
             spans.append(int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()))
             kept.append(data[lo:hi][~own].tobytes())
