@@ -31,26 +31,29 @@ def _link_smaller(edges: DataFrame) -> DataFrame:
     return low.select("u", F.col("m").alias("v")).unionByName(moved).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node that is linked to a smaller one has one such link, to a node without any."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("links"), F.min("up").alias("alone")).where(
+        "links > 1 OR (links = 1 AND alone = 0)").count() == 0
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for every node that has an edge to another node.
 
     ``component`` is the smallest node that can be reached. Edges with a null
     end and edges from a node to itself are ignored, so nodes without other
-    edges are absent. Rounds run until nothing changes; there is no limit.
+    edges are absent. Rounds run until only stars are left; there is no limit.
     """
     a, b = F.col(left), F.col(right)
     current = cut_lineage(edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
-    seen = None
-    while True:
-        mark = tuple(current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
-                                 F.sum(F.xxhash64("v", "u").cast("decimal(20,0)"))).first())
-        if mark == seen or mark[0] == 0:
-            roots = current.select(F.col("v").alias("node")).distinct()
-            found = (current.select(F.col("u").alias("node"), F.col("v").alias("component"))
-                     .unionByName(roots.withColumn("component", F.col("node"))))
-            found._round_path = current._round_path  # lets the caller release it
-            return found
-        seen = mark
+    while not _all_stars(current):
         following = cut_lineage(_link_smaller(_link_larger(current)))
         release(current)
         current = following
+    roots = current.select(F.col("v").alias("node")).distinct()
+    found = (current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+             .unionByName(roots.withColumn("component", F.col("node"))))
+    found._round_path = current._round_path  # lets the caller release it
+    return found
