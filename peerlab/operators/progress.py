@@ -225,6 +225,36 @@ def peer_retention(checks: DataFrame) -> DataFrame:
     return active.withColumn("share", F.col("active_peers") / size)
 
 
+def _awards(xp: DataFrame) -> DataFrame:
+    """Awards and their total per check; rows without an amount are no awards."""
+    return (xp.where(F.col("xp_amount").isNotNull()).groupBy("check_id")
+            .agg(F.count(F.lit(1)).alias("awards"), F.sum("xp_amount").alias("xp")))
+
+
+def xp_reconciliation(checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFrame) -> DataFrame:
+    """Checks whose XP is not settled: passed without exactly one award, or awarded without having passed."""
+    awards = F.coalesce("awards", F.lit(0))
+    due = F.when(F.col("outcome") == "Success", 1).otherwise(0)
+    return (check_outcomes(checks, p2p, verter).join(_awards(xp), "check_id", "left").where(awards != due)
+            .select("check_id", "peer", "task", "outcome", awards.alias("awards"), F.coalesce("xp", F.lit(0)).alias("xp")))
+
+
+def peer_transcripts(peers: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFrame) -> DataFrame:
+    """Per peer, the list of all attempts by date (undated last) and check, with outcome, reviewers and XP.
+
+    Tasks that the curriculum no longer has stay in the list, and peers without attempts have an empty one.
+    """
+    reviewers = p2p.groupBy("check_id").agg(F.array_sort(F.collect_set("checking_peer")).alias("reviewers"))
+    entry = F.struct("check_id", "task", "date", "outcome",
+                     F.coalesce("reviewers", F.array().cast("array<string>")).alias("reviewers"),
+                     F.coalesce("xp", F.lit(0)).alias("xp"))
+    order = F.struct(F.col("date").isNull().alias("undated"), "date", "check_id", entry.alias("entry"))
+    attempts = (check_outcomes(checks, p2p, verter).join(reviewers, "check_id", "left").join(_awards(xp), "check_id", "left")
+                .groupBy("peer").agg(F.transform(F.sort_array(F.collect_list(order)), lambda x: x["entry"]).alias("attempts")))
+    joined = peers.select(F.col("nickname").alias("peer")).join(attempts, "peer", "left")
+    return joined.select("peer", F.coalesce("attempts", F.array().cast(attempts.schema["attempts"].dataType)).alias("attempts"))
+
+
 REVIEW_DURATIONS_SQL = f"""
 SELECT coalesce(p.check_id, v.check_id) AS check_id, p.p2p_seconds, v.verter_seconds
 FROM ({_stage_sql('p2p', 'p2p_seconds')}) p FULL JOIN ({_stage_sql('verter', 'verter_seconds')}) v
@@ -267,3 +297,11 @@ SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month)
        count(*) AS active_peers, count(*)::DOUBLE / any_value(n.peers) AS share
 FROM m JOIN f USING (peer) JOIN n USING (first) GROUP BY first, month
 """
+
+
+def xp_reconciliation_sql(from_outcomes: str) -> str:
+    return f"""
+SELECT o.check_id, o.peer, o.task, o.outcome, count(x.xp_amount) AS awards, coalesce(sum(x.xp_amount), 0) AS xp
+FROM ({from_outcomes}) o LEFT JOIN xp x USING (check_id) GROUP BY o.check_id, o.peer, o.task, o."date", o.outcome
+HAVING count(x.xp_amount) <> CASE WHEN o.outcome = 'Success' THEN 1 ELSE 0 END
+"""

@@ -345,6 +345,17 @@ def admit_xp_as_coded(spark: SparkSession, root: str, target: str | None = None,
     return _admitted(spark, root, target, strict, as_coded=True)
 
 
+# Records of single checks and peers
+def xp_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return progress.xp_reconciliation(t.checks, t.p2p, t.verter, t.xp)
+
+
+def peer_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return progress.peer_transcripts(t.peers, t.checks, t.p2p, t.verter, t.xp)
+
+
 # Habits and balance
 def peer_activity_streaks(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)

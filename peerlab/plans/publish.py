@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,27 +32,31 @@ class ReportParameters:
     names: list[str] = field(default_factory=list)
 
 
-def school_reports(t: SchoolTables, p: ReportParameters) -> dict[str, DataFrame]:
-    """The seventeen reports as lazy DataFrames, in their documented order."""
-    return {
-        "net_transfers": ledger.net_transfers(t.transferred_points),
-        "passed_tasks_xp": reports.passed_tasks_xp(t.xp, t.checks, t.peers),
-        "stayed_all_day": attendance.stayed_all_day(t.time_tracking, p.day),
-        "points_change": ledger.points_change(t.transferred_points),
-        "points_change_from_net": ledger.points_change_from_net(t.transferred_points),
-        "top_task_per_day": reports.top_task_per_day(t.checks),
-        "block_finishers": reports.block_finishers(t.checks, t.tasks, t.p2p, t.verter, p.block),
-        "recommended_reviewer": social.recommended_reviewer(t.friends, t.recommendations),
-        "block_participation": reports.block_participation(t.peers, t.checks, p.block1, p.block2),
-        "birthday_checks": reports.birthday_checks(t.peers, t.checks, t.p2p, t.verter),
-        "passed_two_not_third": reports.passed_two_not_third(t.xp, t.checks, p.task1, p.task2, p.task3),
-        "prerequisite_depth": curriculum.prerequisite_depth(t.tasks),
-        "lucky_days": reports.lucky_days(t.checks, t.p2p, t.verter, t.xp, t.tasks, p.lucky_n),
-        "top_xp_peer": reports.top_xp_peer(t.xp, t.checks),
-        "early_arrivers": attendance.early_arrivers(t.time_tracking, p.early_time, p.early_m),
-        "frequent_leavers": attendance.frequent_leavers(t.time_tracking, p.leave_n, p.leave_m, p.as_of),
-        "early_entry_share": attendance.early_entry_share(t.time_tracking, t.peers),
-    }
+#: Each report as a function of the tables and the parameters, in their documented order.
+REPORTS: dict[str, Callable[[SchoolTables, ReportParameters], DataFrame]] = {
+    "net_transfers": lambda t, p: ledger.net_transfers(t.transferred_points),
+    "passed_tasks_xp": lambda t, p: reports.passed_tasks_xp(t.xp, t.checks, t.peers),
+    "stayed_all_day": lambda t, p: attendance.stayed_all_day(t.time_tracking, p.day),
+    "points_change": lambda t, p: ledger.points_change(t.transferred_points),
+    "points_change_from_net": lambda t, p: ledger.points_change_from_net(t.transferred_points),
+    "top_task_per_day": lambda t, p: reports.top_task_per_day(t.checks),
+    "block_finishers": lambda t, p: reports.block_finishers(t.checks, t.tasks, t.p2p, t.verter, p.block),
+    "recommended_reviewer": lambda t, p: social.recommended_reviewer(t.friends, t.recommendations),
+    "block_participation": lambda t, p: reports.block_participation(t.peers, t.checks, p.block1, p.block2),
+    "birthday_checks": lambda t, p: reports.birthday_checks(t.peers, t.checks, t.p2p, t.verter),
+    "passed_two_not_third": lambda t, p: reports.passed_two_not_third(t.xp, t.checks, p.task1, p.task2, p.task3),
+    "prerequisite_depth": lambda t, p: curriculum.prerequisite_depth(t.tasks),
+    "lucky_days": lambda t, p: reports.lucky_days(t.checks, t.p2p, t.verter, t.xp, t.tasks, p.lucky_n),
+    "top_xp_peer": lambda t, p: reports.top_xp_peer(t.xp, t.checks),
+    "early_arrivers": lambda t, p: attendance.early_arrivers(t.time_tracking, p.early_time, p.early_m),
+    "frequent_leavers": lambda t, p: attendance.frequent_leavers(t.time_tracking, p.leave_n, p.leave_m, p.as_of),
+    "early_entry_share": lambda t, p: attendance.early_entry_share(t.time_tracking, t.peers),
+}
+
+
+def publish_tables(tables: SchoolTables, store: VersionedStore, version: int, params: ReportParameters) -> None:
+    """Store every report on ``tables`` as ``version`` of a table named after it."""
+    store.write_all({name: report(tables, params) for name, report in REPORTS.items()}, version)
 
 
 def publish_reports(spark: SparkSession, root: str, store: VersionedStore, version: int,
@@ -60,10 +65,8 @@ def publish_reports(spark: SparkSession, root: str, store: VersionedStore, versi
 
     Returns ``(report_name, rows)``, counted from the stored results.
     """
-    params = params or ReportParameters()
-    results = school_reports(SchoolTables(spark, root), params)
-    store.write_all(results, version)
-    return store.row_counts(version, list(results)).withColumnRenamed("table", "report_name")
+    publish_tables(SchoolTables(spark, root), store, version, params or ReportParameters())
+    return store.row_counts(version, list(REPORTS)).withColumnRenamed("table", "report_name")
 
 
 def publish_reports_job(spark: SparkSession, root: str) -> DataFrame:

@@ -73,6 +73,7 @@ REFERENCE_SQL: dict[str, str] = {
     "admit_xp": writes.admit_xp_sql(_O),
     "admit_xp_as_coded": writes.admit_xp_sql(_O, as_coded=True),
     "next_available_tasks": curriculum.next_available_tasks_sql(_O),
+    "xp_reconciliation": progress.xp_reconciliation_sql(_O),
     "peer_retention": progress.PEER_RETENTION_SQL,
     "curriculum_funnel": curriculum.curriculum_funnel_sql(_O),
     "overlapping_reviews": concurrency.OVERLAPPING_REVIEWS_SQL,

@@ -60,3 +60,24 @@ def test_sparse_and_clustered_numbers_give_few_even_blocks(spark):
     df = spark.createDataFrame([(s, 1) for s in numbers], "seq long, v int")
     summed = running_sum(df, "seq", "v", "total", block_size=100)
     assert [r.total for r in summed.orderBy("seq").collect()] == list(range(1, 1001))
+
+
+def test_transcripts_list_every_attempt_in_order(spark):
+    peers = spark.createDataFrame([("ann", None), ("bob", None)], S.PEERS)
+    checks = spark.createDataFrame([(1, "ann", "C1_a", None), (2, "ann", "C1_a", D(2024, 1, 2)), (3, "ann", None, D(2024, 1, 1)),
+                                    (4, "zed", "C1_a", D(2024, 1, 1))], S.CHECKS)
+    p2p = spark.createDataFrame([(1, 2, "cat", "Start", "10:00:00"), (2, 2, "cat", "Success", "10:10:00"), (3, 2, "Bob", "?", None)], S.P2P)
+    xp = spark.createDataFrame([(1, 2, 50), (2, 2, 50), (3, 2, None), (4, 3, 7)], S.XP)
+    got = {r.peer: [tuple(a) for a in r.attempts]
+           for r in progress.peer_transcripts(peers, checks, p2p, spark.createDataFrame([], S.VERTER), xp).collect()}
+    assert got == {"bob": [], "ann": [(3, None, D(2024, 1, 1), "Pending", [], 7),
+                                      (2, "C1_a", D(2024, 1, 2), "Success", ["Bob", "cat"], 100),
+                                      (1, "C1_a", None, "Pending", [], 0)]}
+
+
+def test_unsettled_awards(spark):
+    checks = spark.createDataFrame([(i, "ann", "C1_a", D(2024, 1, 1)) for i in range(1, 7)], S.CHECKS)
+    p2p = spark.createDataFrame([(i, i, "bob", "Success" if i < 4 else "Failure", "10:00:00") for i in range(1, 6)], S.P2P)
+    xp = spark.createDataFrame([(1, 1, 5), (2, 2, 5), (3, 2, 5), (4, 3, None), (5, 4, 9), (6, 99, 1)], S.XP)
+    got = rows(progress.xp_reconciliation(checks, p2p, spark.createDataFrame([], S.VERTER), xp).select("check_id", "outcome", "awards", "xp"))
+    assert got == [(2, "Success", 2, 10), (3, "Success", 0, 0), (4, "Failure", 1, 9)]
