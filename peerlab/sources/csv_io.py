@@ -7,9 +7,8 @@ separator, a quote or a line break are quoted with inner quotes doubled, and
 text is kept exactly (no trimming).
 
 Reading is FAILFAST: one field that does not parse, or a line with the wrong
-number of fields, fails the whole read. Because fields may hold line breaks,
-files are read whole (``multiLine``). Exports are directories of part files,
-so large tables still read back in parallel, one task per part.
+number of fields, fails the whole read. Fields may hold line breaks, and large
+files are still read by many tasks (``quoted_text``).
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlab.schemas import SCHEMAS, TABLES, key_column
+from peerlab.sources.quoted_text import one_record_per_line, read_records
 from peerlab.sources.store import VersionedStore
 
 # Never produced by a writer: unquoted empty fields read as this marker become null,
@@ -44,10 +44,17 @@ def read_csv_table(spark: SparkSession, table: str, path: str, sep: str = ",",
                    line_breaks: bool = True) -> DataFrame:
     """Read delimited text at ``path`` (a file or folder) as ``table``'s schema.
 
-    A file whose fields may hold line breaks is parsed by one task. Set ``line_breaks``
-    to False for files without them, and large files are split over many tasks.
+    Large files are split over many tasks. The text is first searched for fields with line breaks, and
+    only then are lines put together to records. Set ``line_breaks`` to False to save the search
+    where no field holds one.
     """
-    return spark.read.schema(SCHEMAS[table]).options(**_read_options(sep, line_breaks)).csv(path)
+    options = _read_options(sep, line_breaks)
+    if not line_breaks or one_record_per_line(spark, path, sep):
+        options["multiLine"] = False
+        return spark.read.schema(SCHEMAS[table]).options(**options).csv(path)
+    as_text = {k: str(v).lower() if isinstance(v, bool) else v for k, v in options.items()}
+    row = F.from_csv("record", SCHEMAS[table].toDDL(), as_text)
+    return read_records(spark, path, sep).select(row.alias("row")).select("row.*")
 
 
 def export_csv_table(df: DataFrame, target: str, sep: str = ",") -> None:

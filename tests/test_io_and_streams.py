@@ -80,3 +80,37 @@ def test_daily_visitors_accept_late_rows(spark, scratch):
     for q in jobs.start_daily_visitors(table_stream(spark, f"{feed}/*", "time_tracking"), v, e, f"{scratch}/ck"):
         q.awaitTermination()
     assert rows(jobs.daily_visitors(v, e)) == [(D(2024, 1, 10), 1, 1), (D(2024, 1, 20), 2, 3)]
+
+
+def test_one_file_with_line_breaks_is_read_in_many_ranges(spark, scratch):
+    """Made-up rows: fields span lines, and file ranges begin inside them."""
+    texts = ["plain", "two\nlines", "\n\nblank lines, and ends\n", 'a "quoted"\n"word"', "x\r\ny", "", None, '"', "1,2,3\n4,5,6"]
+    data = [(i, texts[i % 9], texts[i // 9 % 9], None if i % 7 else D(2024, 1, 1)) for i in range(2000)]
+    df = spark.createDataFrame(data, S.CHECKS)
+    csv_io.export_csv_table(df.coalesce(1), f"{scratch}/t")
+    known = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(f"{scratch}/t").select("_metadata.file_block_start").distinct().count() > 20
+        assert rows(csv_io.read_csv_table(spark, "checks", f"{scratch}/t")) == rows(df)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", known)
+
+
+@pytest.mark.parametrize("text,want", [
+    ("id,peer_1,peer_2\r\n1,ann,bob\r\n\r\n2,\"a\r\nb\",cat\r\n", [(1, "ann", "bob"), (2, "a\r\nb", "cat")]),
+    ("id,peer_1,peer_2\n1,ann,bob", [(1, "ann", "bob")]),
+    ("id,peer_1,peer_2\n", []),
+    ("", []),
+    ("id,peer_1,peer_2\n1,ann,\"bob\n2,cat,dan\n", None),
+    ("id,peer_1,peer_2\n1,an\"n,bob\n2,c\"at,dan\n", None),
+    ("id,peer_1,peer_2\n1,\"ann\"x,bob\n", None)])
+def test_record_ends_and_stray_quotes(spark, scratch, text, want):
+    with open(f"{scratch}/in.csv", "w", newline="") as f:
+        f.write(text)
+    got = csv_io.read_csv_table(spark, "friends", f"{scratch}/in.csv")
+    if want is None:
+        with pytest.raises(Exception, match="quote"):
+            got.collect()
+    else:
+        assert rows(got) == want

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from peerlab import schemas as S
-from peerlab.operators import attendance, curriculum, ledger, outcomes, reports, social
+from peerlab.operators import attendance, curriculum, ledger, outcomes, reports, social, validation
 from tests.conftest import rows
 
 D = dt.date
@@ -216,3 +216,16 @@ def test_approximations_stay_within_bounds(spark, data_dir):
             a = min(max(int(lo * n), 1), n)
             b = min(max(-int(-hi * n // 1), 1), n)
             assert xs[a - 1] <= q <= xs[b - 1]
+
+
+def test_references_name_existing_parents_exactly(spark):
+    """Every reference of a small school, two of them broken in one row."""
+    tables = {name: df(spark, schema, []) for name, schema in S.SCHEMAS.items()} | {
+        "peers": df(spark, S.PEERS, [("ann", None), ("bob", None), (None, None)]),
+        "tasks": df(spark, S.TASKS, [("C1_a", None, 100), ("C2_b", "C1_a", 100), ("C3_c", "C9_z", 100)]),
+        "checks": df(spark, S.CHECKS, [(1, "ann", "C1_a", None), (2, "Ann", "c1_a", None), (3, None, "C2_b", None)]),
+        "xp": df(spark, S.XP, [(1, 1, 50), (2, 7, 50), (2, 7, 50)]),
+        "friends": df(spark, S.FRIENDS, [(1, "ann", "bob"), (2, "ann ", "eve")])}
+    assert rows(validation.reference_violations(tables)) == [
+        ("checks", "peer", "2", "Ann"), ("checks", "task", "2", "c1_a"), ("friends", "peer_1", "2", "ann "),
+        ("friends", "peer_2", "2", "eve"), ("tasks", "parent_task", "C3_c", "C9_z"), ("xp", "check_id", "2", "7")]
