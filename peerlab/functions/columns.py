@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,6 +10,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it if ``df`` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def seconds_of_day(c: str | Column) -> Column:
     """Seconds since midnight of a zero-padded ``HH:MM:SS`` text time."""
     t = _col(c)
