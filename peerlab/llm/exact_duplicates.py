@@ -124,11 +124,11 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``documents`` that ``exact_duplicates`` keeps, with all their columns."""
+    """The rows of ``documents`` that ``exact_duplicates`` keeps, with all their columns, whatever their names."""
     found = cut_lineage(exact_duplicates(documents, id_col, text_col))
-    kept = found.where("kept").select(F.col(id_col).alias("_keep_id"), F.col("text_sha256").alias("_keep_text"))
-    rows = documents.withColumn("_digest", F.sha2(single_spaced(F.col(text_col)).cast("binary"), 256))
-    out = rows.join(kept, F.col(id_col).eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("_keep_text")),
-                    "left_semi")
+    kept = found.where("kept").select(F.col(id_col).alias("keep_id"), F.col("text_sha256").alias("keep_text"))
+    rows = documents.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"),
+                            F.sha2(single_spaced(F.col(text_col)).cast("binary"), 256).alias("digest"))
+    out = rows.join(kept, F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("keep_text")), "left_semi")
     again = found.where(~F.col("kept") & F.col(id_col).eqNullSafe(F.col("keep_id")))
-    return (out if again.isEmpty() else out.dropDuplicates([id_col, "_digest"])).drop("_digest")
+    return (out if again.isEmpty() else out.dropDuplicates(["id", "digest"])).select("doc.*")

@@ -105,10 +105,14 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), shar
 
 def draw(documents: DataFrame, planned: DataFrame, id_col: str = "doc_id", text_col: str = "text",
          source_col: str = "source") -> DataFrame:
-    """The rows of ``documents`` as often as the result of ``mix`` takes them, with all their columns."""
-    plan = (planned.groupBy(F.col(id_col).alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"))
-            .agg(F.min("copies").alias("_copies")).where("_copies > 0"))
-    same = (F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
-            & (word_count(F.col(text_col)) == F.col("_size")))
-    taken = documents.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.select(*documents.columns)
+    """The rows of ``documents`` as often as the result of ``mix`` takes them, with all their columns.
+
+    Rows that repeat id, source and size are taken equally often. Columns may have any names.
+    """
+    plan = (planned.groupBy(F.col(id_col).alias("id"), "source", "size").agg(F.min("copies").alias("copies"))
+            .where("copies > 0"))
+    doc = F.col("doc")
+    same = (doc[id_col].eqNullSafe(F.col("id")) & doc[source_col].eqNullSafe(F.col("source"))
+            & (word_count(doc[text_col]) == F.col("size")))
+    taken = documents.select(F.struct("*").alias("doc")).join(plan, same)
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
