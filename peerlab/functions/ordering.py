@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 #: Rows in a block, and the most blocks; with more rows than both allow, blocks hold more.
 DEFAULT_BLOCK = 1 << 20
 MOST_BLOCKS = 4096
+#: Values that keys are hashed to when busy ones are looked for.
+HASHES = 1 << 16
+#: Rows that one task sorts or groups where the number of tasks follows the input.
+TASK_ROWS = 200_000
+
+
+def tasks_for(rows: int, task_rows: int = TASK_ROWS) -> int:
+    """How many tasks share ``rows`` rows so that each needs the same memory at any size of the input."""
+    return max(1, math.ceil(rows / task_rows))
 
 
 def _blocked(df: DataFrame, seq: str, block_size: int, places: DataFrame | None = None) -> DataFrame | None:
@@ -94,32 +103,51 @@ def previous_max(df: DataFrame, seq: str, value: str, name: str,
             .drop("_block", "_before"))
 
 
+def split_busy_keys(df: DataFrame, keys: list[str], seq: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``_block``, ascending with ``seq``, if some key may have more than ``block_size`` rows; else return ``df`` as it is.
+
+    Rows are counted per hash of their key, which moves a few small rows however many keys
+    there are. Only rows that share the hash of a busy key are cut into blocks; all others are in block 0.
+    Rows with a null in their key are left out.
+    """
+    df = df.dropna(subset=keys)
+    place = F.pmod(F.hash(*keys), F.lit(HASHES))
+    busy = [r[0] for r in df.groupBy(place.alias("at")).count().where(F.col("count") > block_size).select("at").collect()]
+    b = _blocked(df, seq, block_size) if busy else None
+    return df if b is None else b.withColumn("_block", F.when(place.isin(busy), F.col("_block") + 1).otherwise(0))
+
+
 def prior_per_key(df: DataFrame, keys: list[str], seq: str, specs: dict[str, tuple[Column, str]],
                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Add, per spec ``name: (value, how)``, the ``how`` ("sum" or "max") of ``value``
     over the earlier rows (smaller ``seq``) of the same key.
 
-    The order is cut into blocks of about ``block_size`` rows. Each
-    (key, block) is one window partition, and a window over one summary row per
-    (key, block) carries the earlier blocks' totals. So a key holding a large
-    share of all rows still spreads over many tasks. ``max`` over
+    A key with more than about ``block_size`` rows spreads over many tasks. ``max`` over
     ``struct(seq, x)`` gives the last earlier ``x``. "sum" is 0 and "max" null
-    when there is no earlier row.
+    when there is no earlier row. Rows with a null in their key are left out.
+    """
+    return prior_in_blocks(split_busy_keys(df, keys, seq, block_size), keys, seq, specs).drop("_block")
+
+
+def prior_in_blocks(df: DataFrame, keys: list[str], seq: str, specs: dict[str, tuple[Column, str]]) -> DataFrame:
+    """:func:`prior_per_key` of rows from :func:`split_busy_keys`, for several steps over the same keys.
+
+    Without busy keys, each key is one window partition, and further steps by key need no other exchange.
+    Else each (key, block) is one, and a window over one summary row per busy (key, block) carries
+    the earlier blocks' totals.
     """
     agg = {"sum": F.sum, "max": F.max}
-    b = _blocked(df, seq, block_size)
-    b = df.withColumn("_block", F.lit(0)) if b is None else b
-    inner = Window.partitionBy(*keys, "_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    split = ["_block"] if "_block" in df.columns else []
+    inner = Window.partitionBy(*keys, *split).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    within = df.select("*", *(agg[how](value).over(inner).alias(name) for name, (value, how) in specs.items()))
+    if not split:
+        return within.withColumns({name: F.coalesce(name, F.lit(0)) for name, (_, how) in specs.items() if how == "sum"})
     outer = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    for name, (value, how) in specs.items():
-        b = b.withColumn(f"_v_{name}", value).withColumn(f"_in_{name}", agg[how](f"_v_{name}").over(inner))
-    summary = b.groupBy(*keys, "_block").agg(*(agg[how](f"_v_{name}").alias(f"_blk_{name}")
-                                               for name, (_, how) in specs.items()))
-    summary = summary.select(*keys, "_block", *(agg[how](f"_blk_{name}").over(outer).alias(f"_before_{name}")
-                                                for name, (_, how) in specs.items()))
-    out = b.join(summary, [*keys, "_block"])
+    summary = (df.where("_block > 0").groupBy(*keys, "_block").agg(*(agg[how](value).alias(f"_blk_{name}") for name, (value, how) in specs.items()))
+               .select(*keys, "_block", *(agg[how](f"_blk_{name}").over(outer).alias(f"_before_{name}") for name, (_, how) in specs.items())))
+    out = within.join(summary, [*keys, "_block"], "left")
     for name, (_, how) in specs.items():
-        inn, bef = F.col(f"_in_{name}"), F.col(f"_before_{name}")
+        inn, bef = F.col(name), F.col(f"_before_{name}")
         combined = (F.coalesce(inn, F.lit(0)) + F.coalesce(bef, F.lit(0))) if how == "sum" else F.greatest(inn, bef)
-        out = out.withColumn(name, combined).drop(f"_v_{name}", f"_in_{name}", f"_before_{name}")
-    return out.drop("_block")
+        out = out.withColumn(name, combined)
+    return out.select(*df.columns, *specs)

@@ -68,7 +68,7 @@ class VersionedStore:
 
     def _write(self, table: str, df: DataFrame, version: int) -> str:
         attempt = uuid.uuid4().hex
-        df.write.parquet(f"{self.path(table)}/version={int(version)}/attempt={attempt}")
+        df.write.parquet(f"{self.path(table)}/version={int(version)}/attempt={attempt}", compression="zstd")
         return attempt
 
     def _commit(self, entries: list[Published]) -> None:

@@ -4,9 +4,11 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from peerlab import schemas as S
-from peerlab.functions.ordering import previous_max, rank_by_sequence, running_sum
+from peerlab.functions.ordering import (previous_max, prior_in_blocks, prior_per_key, rank_by_sequence, running_sum,
+                                          split_busy_keys)
 from peerlab.operators import writes
 from tests.conftest import rows
 
@@ -105,3 +107,17 @@ def test_admit_xp_reasons_in_order(spark):
                    6: "not_successful", 7: "not_successful"}
     coded = {r.id: r.reason for r in writes.admit_xp(xp, checks, p2p, verter, tasks, as_coded=True).collect()}
     assert coded[6] is None and coded[7] == "not_successful"
+
+
+def test_commands_by_key_are_exchanged_once_and_busy_keys_are_split(spark):
+    data = [(i, "ann" if i % 4 else f"p{i}", "T", i % 5) for i in range(60)]
+    df = spark.createDataFrame(data, "seq long, checked string, task string, v long")
+    key, specs = ["checked", "task"], {"before": (F.col("v"), "sum"), "last": (F.struct("seq", "v"), "max")}
+    one = prior_per_key(df, key, "seq", specs)
+    assert one._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    split = split_busy_keys(df, key, "seq", block_size=10)
+    assert split.where("checked = 'ann'").select("_block").distinct().count() > 2
+    assert split.where("checked <> 'ann'").agg(F.max("_block")).first()[0] == 0
+    assert rows(prior_in_blocks(split, key, "seq", specs).drop("_block")) == rows(one)
+    ann = [(s, v) for s, c, _, v in data if c == "ann"]
+    assert {r.seq: r.before for r in one.where("checked = 'ann'").collect()} == {s: sum(v for o, v in ann if o < s) for s, _ in ann}
