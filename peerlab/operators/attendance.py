@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlab.functions.columns import percent_half_up, seconds_of_day
-from peerlab.functions.ordering import DEFAULT_BLOCK, previous_max
+from peerlab.functions.ordering import DEFAULT_BLOCK, TASK_ROWS, previous_max, tasks_for
 from peerlab.schemas import ENTRY, EXIT
 
 
@@ -22,7 +22,7 @@ def _as_date(day: str | dt.date) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 
-def door_passes(time_tracking: DataFrame, shares: int = 1000) -> DataFrame:
+def door_passes(time_tracking: DataFrame, shares: int = 1000, task_rows: int = TASK_ROWS) -> DataFrame:
     """Entries and exits with a time, each exact repeated row once, with the next pass of the same peer-day.
 
     ``next_time`` and ``next_state`` are those of the next row in (time, id) order, null for the last one.
@@ -30,7 +30,7 @@ def door_passes(time_tracking: DataFrame, shares: int = 1000) -> DataFrame:
     Peer-days with more than one in ``shares`` of all rows are cut into equal parts of
     the day, the more passes the more parts. There are fewer than ``shares`` of them with
     at most twice as many parts, which bounds both broadcasts at any size of the log. One
-    exchange serves the removal of repeated rows and the window.
+    exchange serves the removal of repeated rows and the window, with about ``task_rows`` rows in a task.
     """
     day = ["peer", "date"]
     passes = time_tracking.where(F.col("state").isin(ENTRY, EXIT) & F.col("time").isNotNull())
@@ -42,7 +42,7 @@ def door_passes(time_tracking: DataFrame, shares: int = 1000) -> DataFrame:
     following = (passes.join(busy, day).groupBy(*day, part.alias("part")).agg(F.min(F.struct("time", "id", "state")).alias("head"))
                  .select(*day, "part", F.lead("head").over(Window.partitionBy(*day).orderBy("part")).alias("later")))
     within = Window.partitionBy(*day, "part").orderBy("time", "id")
-    return (parted.repartition(*day, "part").distinct()
+    return (parted.repartition(tasks_for(time_tracking.count(), task_rows), *day, "part").distinct()
             .withColumn("next", F.lead(F.struct("time", "state")).over(within))
             .join(F.broadcast(following), [*day, "part"], "left")
             .select(*time_tracking.columns, F.coalesce("next.time", "later.time").alias("next_time"),
@@ -190,16 +190,18 @@ def campus_occupancy_hourly(time_tracking: DataFrame) -> DataFrame:
     """Distinct peers present during each hour of each day.
 
     A visit [in, out] covers hour h when in < (h+1):00 and out > h:00, which is
-    h from floor(in / 3600) to ceil(out / 3600) - 1.
+    h from floor(in / 3600) to ceil(out / 3600) - 1. The hours of a peer-day are the bits
+    of one number, so each peer-day is exchanged as one small row.
     """
     v = _visits(time_tracking).where("visit")
-    t_in, t_out = seconds_of_day("time"), seconds_of_day("next_time")
-    lo = F.floor(t_in / 3600).cast("int")
-    hi = (F.ceil(t_out / 3600) - 1).cast("int")
-    hours = F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-    return (v.select("peer", F.col("date").alias("day"), F.explode(hours).alias("hour"))
+    v = v.select("peer", "date", F.floor(seconds_of_day("time") / 3600).cast("int").alias("lo"),
+                 (F.ceil(seconds_of_day("next_time") / 3600) - 1).cast("int").alias("hi"))
+    present = F.when(F.col("hi") >= F.col("lo"), F.expr("shiftleft(2L, hi) - shiftleft(1L, lo)")).otherwise(F.lit(0))
+    hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit("hours", h) == 1)
+    return (v.groupBy("peer", "date").agg(F.bit_or(present).alias("hours"))
+            .select(F.col("date").alias("day"), F.explode(hours).alias("hour"), F.col("peer").isNotNull().alias("named"))
             .groupBy("day", "hour")
-            .agg(F.count_distinct("peer").alias("peers_present")))
+            .agg(F.count_if("named").alias("peers_present")))
 
 
 def approx_daily_visitors(time_tracking: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -229,3 +229,20 @@ def test_references_name_existing_parents_exactly(spark):
     assert rows(validation.reference_violations(tables)) == [
         ("checks", "peer", "2", "Ann"), ("checks", "task", "2", "c1_a"), ("friends", "peer_1", "2", "ann "),
         ("friends", "peer_2", "2", "eve"), ("tasks", "parent_task", "C3_c", "C9_z"), ("xp", "check_id", "2", "7")]
+
+
+def test_door_passes_use_more_tasks_for_more_rows(spark):
+    data = [(i, f"p{i % 50}", D(2024, 1, 1 + i % 20), f"{8 + i % 12:02d}:{i % 60:02d}:00", 1 + i // 7 % 2) for i in range(900)]
+    log = df(spark, S.TIME_TRACKING, data)
+    few, many = attendance.door_passes(log), attendance.door_passes(log, task_rows=10)
+    assert rows(few) == rows(many)
+    assert ", 90), REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hours_on_campus_count_each_peer_once(spark):
+    day = D(2024, 1, 1)
+    log = df(spark, S.TIME_TRACKING, [(1, "ann", day, "09:10:00", 1), (2, "ann", day, "09:20:00", 2), (3, "ann", day, "09:30:00", 1),
+                                      (4, "ann", day, "11:00:00", 2), (5, "bob", day, "10:00:00", 1), (6, "bob", day, "10:00:00", 2),
+                                      (7, "cy", day, "10:59:59", 1), (8, "cy", day, "23:59:59", 2)])
+    got = {r.hour: r.peers_present for r in attendance.campus_occupancy_hourly(log).collect()}
+    assert got == {9: 1, 10: 2} | {h: 1 for h in range(11, 24)}
