@@ -246,3 +246,12 @@ def test_hours_on_campus_count_each_peer_once(spark):
                                       (7, "cy", day, "10:59:59", 1), (8, "cy", day, "23:59:59", 2)])
     got = {r.hour: r.peers_present for r in attendance.campus_occupancy_hourly(log).collect()}
     assert got == {9: 1, 10: 2} | {h: 1 for h in range(11, 24)}
+
+
+def test_review_rules_use_more_tasks_for_more_events(spark):
+    checks = df(spark, S.CHECKS, [(i, "ann", "C1_a", D(2024, 1, 1)) for i in range(1, 41)])
+    p2p = df(spark, S.P2P, [(i, 1 + i // 2, "bob", "Start" if i % 3 else "Success", f"10:{i:02d}:00") for i in range(60)])
+    verter = df(spark, S.VERTER, [(i, 1 + i, "Success", "11:00:00") for i in range(40)])
+    few, many = (validation.review_violations(checks, p2p, verter, *size) for size in ((), (10,)))
+    assert rows(few) == rows(many)
+    assert ", 10), REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
