@@ -1,8 +1,8 @@
 """Merkle manifest of a data set: a digest per row, folded in runs of ``FANOUT`` up to one root.
 
-Each level is a self-join by computed sibling numbers: a node looks up the other slots
-of its run. The node in slot zero then emits the run's parent. Keys of the join are
-single nodes, so a group that holds most rows is spread like any other. Rows get
+Each level brings the nodes of a run together in one row, which holds all siblings and
+gives the run's parent. Keys are single runs, so a group that holds most rows is spread
+like any other. On the way back down, a path is moved once per run, not once per node. Rows get
 their positions from a range sort and one small row per group and sorted part, without
 a window over the data.
 
@@ -56,52 +56,44 @@ def _positions(rows: DataFrame) -> DataFrame:
             .withColumn("idx", F.col("row") + F.col("shift")).drop("part", "row", "shift"))
 
 
-def _with_siblings(nodes: DataFrame) -> DataFrame:
-    """Nodes ``(tree, idx, n, digest)`` with the digests of their run to the ``left`` and to the ``right``."""
-    slot = F.col("idx") % FANOUT
-    others = F.filter(F.sequence(F.lit(0), F.lit(FANOUT - 1)), lambda s: s != slot)
-    asked = nodes.withColumn("at", F.explode(others)).withColumn("at", F.col("idx") - slot + F.col("at"))
-    answers = nodes.select("tree", F.col("idx").alias("at"), F.col("digest").alias("other"))
-    met = F.sort_array(F.collect_list(F.when(F.col("other").isNotNull(), F.struct("at", "other"))))
-
-    def side(chosen) -> Column:
-        return F.aggregate(F.filter("met", chosen), F.lit(b""), lambda all_, s: F.concat(all_, s["other"]))
-
-    return (asked.join(answers, ["tree", "at"], "left").groupBy("tree", "idx", "n", "digest").agg(met.alias("met"))
-            .select("tree", "idx", "n", "digest", side(lambda s: s["at"] < F.col("idx")).alias("left"),
-                    side(lambda s: s["at"] > F.col("idx")).alias("right")))
-
-
-def _levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Stored levels of all trees from the leaves up, and ``(tree, digest)`` of each tree's top."""
-    levels, tops = [], []
-    while True:
-        tops.append(nodes.where("n = 1").select("tree", "digest"))
-        open_ = nodes.where("n > 1")
-        if open_.isEmpty():
-            top = tops[0]
-            for more in tops[1:]:
-                top = top.unionByName(more)
-            return levels, top
-        level = cut_lineage(_with_siblings(open_))
-        levels.append(level)
-        nodes = level.where(F.col("idx") % FANOUT == 0).select(
-            "tree", F.floor(F.col("idx") / FANOUT).alias("idx"), F.ceil(F.col("n") / FANOUT).alias("n"),
-            F.unhex(F.sha2(F.concat(_hex(F.col("digest")), _hex(F.col("right"))).cast("binary"), 256)).alias("digest"))
-
-
-def _paths(levels: list[DataFrame], above: DataFrame) -> DataFrame:
-    """``(tree, idx, path)`` of every leaf, where ``above`` has the path of each tree's top as ``(tree, path)``."""
-    paths = above.select("tree", F.lit(0).cast("long").alias("idx"), "path")
-    tops = paths
+def _runs(nodes: DataFrame, *carried: str) -> DataFrame:
+    """One row per run of nodes ``(tree, idx, n, digest)``: its ``members`` in order, and the ``digest`` that stands for them.
+
+    The only node of a tree stands for itself. ``carried`` columns stay with the members.
+    """
+    hexes = F.array_join(F.transform("members.digest", _hex), "")
+    return (nodes.groupBy("tree", "n", F.floor(F.col("idx") / FANOUT).alias("run")).agg(F.collect_list(F.struct("idx", "digest", *carried)).alias("members"))
+            .withColumn("members", F.array_sort("members", lambda a, b: (a["idx"] - b["idx"]).cast("int")))
+            .withColumn("digest", F.when(F.col("n") > 1, F.unhex(F.sha2(hexes.cast("binary"), 256))).otherwise(F.col("members")[0]["digest"])))
+
+
+def _levels(nodes: DataFrame, *carried: str) -> list[DataFrame]:
+    """Stored runs of all trees from the leaves up; the last level has one run per tree."""
+    levels = [cut_lineage(_runs(nodes, *carried))]
+    while not levels[-1].where(F.col("n") > FANOUT).isEmpty():
+        levels.append(cut_lineage(_runs(levels[-1].select(
+            "tree", F.col("run").alias("idx"), F.ceil(F.col("n") / FANOUT).alias("n"), "digest"))))
+    return levels
+
+
+def _paths(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
+    """Every leaf as ``node``, with its ``path`` and the other columns of its tree's row in ``tops``, which has the path of the top.
+
+    Paths are exchanged once per run and only get longer at its members.
+    """
+    others = [c for c in tops.columns if c not in ("tree", "path")]
+    found = tops.withColumn("run", F.lit(0).cast("long"))
+
+    def side(start: Column, length: Column) -> Column:
+        return F.aggregate(F.slice("members.digest", start, length), F.lit(b""), lambda all_, digest: F.concat(all_, digest))
+
+    own = F.array(F.struct(side(F.lit(1), F.col("at")).alias("left"), side(F.col("at") + 2, F.lit(FANOUT)).alias("right"))).cast(_PATH)
     for level in reversed(levels):
-        own = F.array(F.struct("left", "right")).cast(_PATH)
-        joined = (level.select("tree", "idx", own.alias("own"), F.floor(F.col("idx") / FANOUT).alias("up"))
-                  .join(paths.select("tree", F.col("idx").alias("up"), "path"), ["tree", "up"])
-                  .select("tree", "idx", F.concat("own", "path").alias("path")))
-        # Trees that end at this level keep the path of their top.
-        paths = joined.unionByName(tops.join(level.select("tree").distinct(), "tree", "left_anti"))
-    return paths
+        found = (level.join(found.select("tree", "run", "path", *others), ["tree", "run"])
+                 .select("tree", "n", "path", *others, "members", F.posexplode("members").alias("at", "node"))
+                 .select("tree", F.col("node.idx").alias("run"), "node", *others,
+                         F.when(F.col("n") > 1, F.concat(own, "path")).otherwise(F.col("path")).alias("path")))
+    return found
 
 
 def manifest(documents: DataFrame, fields: Sequence[str] = ("doc_id", "source", "lang", "n_chars", "text"), group_col: str = "lang",
@@ -125,18 +117,15 @@ def manifest(documents: DataFrame, fields: Sequence[str] = ("doc_id", "source",
                             kept.alias("kept"))
     rows = cut_lineage(rows.repartitionByRange("tree", F.col("id").asc_nulls_first()).sortWithinPartitions(
         "tree", F.col("id").asc_nulls_first(), "digest").withColumn("row", F.monotonically_increasing_id()))
-    leaves = cut_lineage(_positions(rows))
-    levels, subroots = _levels(leaves.select("tree", "idx", "n", "digest"))
-    # One row per group, so a single window can number them.
-    groups = cut_lineage(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest",
-                                         (F.row_number().over(Window.orderBy("tree")) - 1).cast("long").alias("idx"),
-                                         F.count(F.lit(1)).over(Window.partitionBy()).alias("n")))
-    upper, root = _levels(groups.select("tree", "idx", "n", "digest"))
-    tops = _paths(upper, root.select("tree", F.array().cast(_PATH).alias("path")))
-    named = groups.join(tops.select("idx", "path"), "idx").select(F.col("name").alias("tree"), "path", F.col("digest").alias("subroot"))
-    paths = _paths(levels, named.select("tree", "path"))
-    whole = (leaves.join(paths, ["tree", "idx"]).join(named.select("tree", "subroot"), "tree")
-             .crossJoin(F.broadcast(root.select(F.col("digest").alias("root")))))  # the root is one row
+    levels = _levels(_positions(rows), "id", "kept")
     release(rows)
-    return whole.select(F.col("id").alias(id_col), _hex(F.col("digest")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"),
-                        _hex(F.col("root")).alias("root"), "path", *(F.col(f"kept.c{i}").alias(name) for i, name in enumerate(keep)))
+    # One row per group, so a single window can number them.
+    groups = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest",
+                               (F.row_number().over(Window.orderBy("tree")) - 1).cast("long").alias("idx"),
+                               F.count(F.lit(1)).over(Window.partitionBy()).alias("n"))
+    upper = _levels(groups, "name")
+    top = upper[-1].select("tree", F.array().cast(_PATH).alias("path"), F.col("digest").alias("root"))
+    subroots = _paths(upper, top).select(F.col("node.name").alias("tree"), "path", F.col("node.digest").alias("subroot"), "root")
+    return _paths(levels, subroots).select(
+        F.col("node.id").alias(id_col), _hex(F.col("node.digest")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"),
+        _hex(F.col("root")).alias("root"), "path", *(F.col(f"node.kept.c{i}").alias(name) for i, name in enumerate(keep)))

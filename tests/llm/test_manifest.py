@@ -57,3 +57,10 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(None, None, None, None, None, 0, "", 0)] * 3 + [(1, "a", "en", 1, "b", 0, "", 0)] * 10 + [(1, "a", "en", 1, "c", 0, "", 0)]
     got = mf.manifest(spark.createDataFrame(rows, SCHEMA)).withColumn("folded", mf.folded_root(F.col("leaf"), F.col("path"))).collect()
     assert len(got) == 14 and len({r.root for r in got}) == 1 and all(r.folded == r.root for r in got)
+
+
+def test_nodes_are_stored_and_matched_by_the_run(spark):
+    nodes = spark.range(70).select(F.lit("t").alias("tree"), F.col("id").alias("idx"), F.lit(70).cast("long").alias("n"),
+                                   F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"))
+    levels = mf._levels(nodes)
+    assert [[len(r.members) for r in level.orderBy("run").collect()] for level in levels] == [[8] * 8 + [6], [8, 1], [2]]
