@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlab.functions.columns import percent_half_up, seconds_of_day
-from peerlab.functions.ordering import DEFAULT_BLOCK, TASK_ROWS, previous_max, tasks_for
+from peerlab.functions.ordering import DEFAULT_BLOCK, HASHES, TASK_ROWS, previous_max, tasks_for
 from peerlab.schemas import ENTRY, EXIT
 
 
@@ -29,24 +29,29 @@ def door_passes(time_tracking: DataFrame, shares: int = 1000, task_rows: int = T
 
     Peer-days with more than one in ``shares`` of all rows are cut into equal parts of
     the day, the more passes the more parts. There are fewer than ``shares`` of them with
-    at most twice as many parts, which bounds both broadcasts at any size of the log. One
+    at most twice as many parts, which bounds both broadcasts at any size of the log. They are looked for
+    only among rows that share the hash of a busy one, so no task holds all peer-days. One
     exchange serves the removal of repeated rows and the window, with about ``task_rows`` rows in a task.
+    ``part`` is the part of the peer-day that the row is in.
     """
     day = ["peer", "date"]
     passes = time_tracking.where(F.col("state").isin(ENTRY, EXIT) & F.col("time").isNotNull())
-    sizes = passes.groupBy(*day).agg(F.count(F.lit(1)).alias("n"))
-    portion = F.col("n") * shares / time_tracking.agg(F.count(F.lit(1))).scalar()
+    rows = time_tracking.count()
+    portion = F.col("n") * shares / F.lit(rows)
+    place = F.pmod(F.hash(*day), F.lit(HASHES))
+    crowded = passes.groupBy(place.alias("at")).agg(F.count(F.lit(1)).alias("n")).where(portion > 1).select("at")
+    sizes = passes.join(F.broadcast(crowded), place == F.col("at"), "left_semi").groupBy(*day).agg(F.count(F.lit(1)).alias("n"))
     busy = F.broadcast(sizes.select(*day, F.ceil(portion).alias("parts")).where("parts > 1"))
     part = F.floor(seconds_of_day("time") * F.col("parts") / 86400)
     parted = passes.join(busy, day, "left").withColumn("part", F.coalesce(part, F.lit(0))).drop("parts")
     following = (passes.join(busy, day).groupBy(*day, part.alias("part")).agg(F.min(F.struct("time", "id", "state")).alias("head"))
                  .select(*day, "part", F.lead("head").over(Window.partitionBy(*day).orderBy("part")).alias("later")))
     within = Window.partitionBy(*day, "part").orderBy("time", "id")
-    return (parted.repartition(tasks_for(time_tracking.count(), task_rows), *day, "part").distinct()
+    return (parted.repartition(tasks_for(rows, task_rows), *day, "part").distinct()
             .withColumn("next", F.lead(F.struct("time", "state")).over(within))
             .join(F.broadcast(following), [*day, "part"], "left")
             .select(*time_tracking.columns, F.coalesce("next.time", "later.time").alias("next_time"),
-                    F.coalesce("next.state", "later.state").alias("next_state")))
+                    F.coalesce("next.state", "later.state").alias("next_state"), "part"))
 
 
 def campus_exits(time_tracking: DataFrame) -> DataFrame:

@@ -255,3 +255,10 @@ def test_review_rules_use_more_tasks_for_more_events(spark):
     few, many = (validation.review_violations(checks, p2p, verter, *size) for size in ((), (10,)))
     assert rows(few) == rows(many)
     assert ", 10), REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
+
+
+def test_busy_days_are_looked_for_by_hash(spark):
+    log = df(spark, S.TIME_TRACKING, [(i, f"p{i}", D(2024, 1, 1), "09:00:00", 2) for i in range(9)] + [(9, "p1", D(2024, 1, 1), "10:00:00", 1)])
+    left = attendance.campus_exits(log)
+    assert [r[:2] for r in rows(left)] == [(1, "p1")]
+    assert "hashpartitioning(pmod(hash(" in left._jdf.queryExecution().executedPlan().toString().replace("_nondeterministic", "")
