@@ -177,14 +177,19 @@ def _visits(time_tracking: DataFrame) -> DataFrame:
     return door_passes(time_tracking).withColumn("visit", visit)
 
 
-def daily_campus_time(time_tracking: DataFrame) -> DataFrame:
-    """Per peer-day with any pass: visits, seconds inside and unmatched passes."""
+def daily_campus_time(time_tracking: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Per peer-day with any pass: visits, seconds inside and unmatched passes.
+
+    Parts of a peer-day are summed where they are, then together in tasks of about ``task_rows`` of them at most.
+    """
     v = _visits(time_tracking)
     length = seconds_of_day("next_time") - seconds_of_day("time")
-    return (v.groupBy("peer", "date")
+    return (v.groupBy("peer", "date", "part")
             .agg(F.count_if("visit").alias("visits"),
                  F.sum(F.when(F.col("visit"), length)).alias("seconds_inside"),
                  F.count(F.lit(1)).alias("passes"))
+            .repartition(tasks_for(time_tracking.count(), task_rows), "peer", "date")
+            .groupBy("peer", "date").agg(*(F.sum(c).alias(c) for c in ("visits", "seconds_inside", "passes")))
             .select("peer", "date",
                     F.col("visits").cast("int").alias("visits"),
                     F.coalesce(F.col("seconds_inside"), F.lit(0)).cast("long").alias("seconds_inside"),

@@ -262,3 +262,11 @@ def test_busy_days_are_looked_for_by_hash(spark):
     left = attendance.campus_exits(log)
     assert [r[:2] for r in rows(left)] == [(1, "p1")]
     assert "hashpartitioning(pmod(hash(" in left._jdf.queryExecution().executedPlan().toString().replace("_nondeterministic", "")
+
+
+def test_time_on_campus_uses_more_tasks_for_more_rows(spark):
+    data = [(i, f"p{i % 50}", D(2024, 1, 1 + i % 20), f"{8 + i % 12:02d}:{i % 60:02d}:00", 1 + i // 7 % 2) for i in range(900)]
+    log = df(spark, S.TIME_TRACKING, data)
+    few, many = attendance.daily_campus_time(log), attendance.daily_campus_time(log, task_rows=10)
+    assert rows(few) == rows(many)
+    assert "part" not in many.columns and many._jdf.queryExecution().executedPlan().toString().count(", 90), REPARTITION_BY_NUM") == 1
