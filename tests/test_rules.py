@@ -270,3 +270,12 @@ def test_time_on_campus_uses_more_tasks_for_more_rows(spark):
     few, many = attendance.daily_campus_time(log), attendance.daily_campus_time(log, task_rows=10)
     assert rows(few) == rows(many)
     assert "part" not in many.columns and many._jdf.queryExecution().executedPlan().toString().count(", 90), REPARTITION_BY_NUM") == 1
+
+
+def test_references_use_more_tasks_for_more_rows(spark, monkeypatch):
+    tables = {name: df(spark, schema, []) for name, schema in S.SCHEMAS.items()} | {
+        "peers": df(spark, S.PEERS, [("ann", None)]), "friends": df(spark, S.FRIENDS, [(i, "ann", f"x{i % 3}") for i in range(39)])}
+    stored, plans = validation.cut_lineage, []
+    monkeypatch.setattr(validation, "cut_lineage", lambda d: plans.append(d._jdf.queryExecution().executedPlan().toString()) or stored(d))
+    assert len(rows(validation.reference_violations(tables, task_rows=2))) == 39
+    assert any(", 20), REPARTITION_BY_NUM" in plan for plan in plans)
