@@ -201,8 +201,11 @@ def record_autotests(commands: DataFrame, checks: DataFrame, p2p: DataFrame, max
 
 def record_autotests_against(commands: DataFrame, targets: DataFrame, max_verter_id: int,
                              block_size: int = DEFAULT_BLOCK) -> AutotestBatch:
-    """:func:`record_autotests` with precomputed :func:`autotest_targets`."""
-    return judge_autotests(commands.join(targets, ["checked", "task"], "left"), max_verter_id, block_size)
+    """:func:`record_autotests` with precomputed :func:`autotest_targets`.
+
+    Commands are written to the checkpoint folder with their checks once, and every output reads them from there.
+    """
+    return judge_autotests(cut_lineage(commands.join(targets, ["checked", "task"], "left"), "zstd"), max_verter_id, block_size)
 
 
 def judge_autotests(commands: DataFrame, max_verter_id: int, block_size: int = DEFAULT_BLOCK) -> AutotestBatch:

@@ -279,3 +279,15 @@ def test_references_use_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(validation, "cut_lineage", lambda d: plans.append(d._jdf.queryExecution().executedPlan().toString()) or stored(d))
     assert len(rows(validation.reference_violations(tables, task_rows=2))) == 39
     assert any(", 20), REPARTITION_BY_NUM" in plan for plan in plans)
+
+
+def test_autotests_are_matched_to_their_checks_once(spark):
+    checks = df(spark, S.CHECKS, [(1, "ann", "C1_a", D(2024, 1, 1)), (2, "ann", "C1_a", D(2023, 1, 1))])
+    p2p = df(spark, S.P2P, [(1, 1, "bob", "Success", "10:00:00"), (2, 2, "bob", "Success", "10:00:00")])
+    commands = spark.createDataFrame([(5, "ann", "C1_a", "Start", "11:00:00"), (6, "eve", "C1_a", "Start", "11:00:00")],
+                                     "seq long, checked string, task string, status string, time string")
+    for as_coded, check in ((False, 1), (True, 2)):
+        done = writes.record_autotests(commands, checks, p2p, 7, as_coded=as_coded)
+        assert rows(done.decisions) == [(5, True, None, check), (6, False, "no_p2p_success", None)]
+        assert rows(done.new_verter) == [(8, check, "Start", "11:00:00")]
+        assert "Join" not in done.decisions._jdf.queryExecution().executedPlan().toString()
