@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from peerlab.operators import ledger, progress, writes
+from peerlab.functions.iteration import cut_lineage
+from peerlab.operators import ledger, progress, validation, writes
 from peerlab.plans import jobs, stream_jobs
 from peerlab.schemas import SCHEMAS, TABLES
 from peerlab.sources import csv_io
@@ -113,3 +115,13 @@ def test_streaks_months_and_balance(spark):
     assert sorted(tuple(r) for r in progress.monthly_xp(t["xp"], t["checks"]).collect()) == [("ann", "2024-02", 5), ("ann", "2024-03", 14)]
     got = ledger.reviewer_balance(t["p2p"], t["checks"], "2024-03-01", "2024-03-31")
     assert sorted(tuple(r) for r in got.collect()) == [("ann", 0, 3, -3), ("bob", 4, 1, 3)]
+
+
+def test_rows_with_a_key_of_their_own_stay_in_their_partitions(spark):
+    ids = spark.range(300).repartition(3)
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    tables["xp"] = ids.select("id", F.col("id").alias("check_id"), F.lit(10).alias("xp_amount"))
+    flagged = cut_lineage(spark.createDataFrame([("xp", "7", "missing_reference")], "table_name string, row_key string, reason string"))
+    marked = validation.mark_bad_rows(tables, flagged)["xp"]
+    assert {tuple(r.reasons) for r in marked.where("reasons IS NOT NULL").collect()} == {("missing_reference",)}
+    assert marked.where("reasons IS NULL").select(F.spark_partition_id()).distinct().count() == 3
