@@ -57,12 +57,13 @@ def read_csv_table(spark: SparkSession, table: str, path: str, sep: str = ",",
     return read_records(spark, path, sep).select(row.alias("row")).select("row.*")
 
 
-def export_csv_table(df: DataFrame, target: str, sep: str = ",") -> None:
+def export_csv_table(df: DataFrame, target: str, sep: str = ",", compression: str = "none") -> None:
     """Write ``df`` as delimited text with a header under the new folder ``target``.
 
-    The write fails if ``target`` exists; nothing is ever overwritten.
+    The write fails if ``target`` exists; nothing is ever overwritten. With a ``compression`` such as
+    ``gzip``, each file is read by one task.
     """
-    df.write.options(**_write_options(sep)).csv(target)
+    df.write.options(**_write_options(sep)).csv(target, compression=compression)
 
 
 def import_csv_table(spark: SparkSession, store: VersionedStore, table: str, path: str, batch_id: int,
@@ -78,10 +79,10 @@ def import_csv_table(spark: SparkSession, store: VersionedStore, table: str, pat
     return store.version(table, batch_id, SCHEMAS[table])
 
 
-def export_dataset(tables: dict[str, DataFrame], target: str, sep: str = ",") -> DataFrame:
+def export_dataset(tables: dict[str, DataFrame], target: str, sep: str = ",", compression: str = "none") -> DataFrame:
     """Export every table under ``target/<name>``; returns rows written per table."""
     for name in TABLES:
-        export_csv_table(tables[name], f"{target.rstrip('/')}/{name}", sep)
+        export_csv_table(tables[name], f"{target.rstrip('/')}/{name}", sep, compression)
     spark = tables[TABLES[0]].sparkSession
     counts = [read_csv_table(spark, name, f"{target.rstrip('/')}/{name}", sep)
               .agg(F.count(F.lit(1)).alias("rows_written"))

@@ -1,6 +1,7 @@
 """Delimited-text round trips, failing imports, and streams that stop and resume."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 
@@ -26,6 +27,17 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
         assert rows(csv_io.read_csv_table(spark, "checks", target, sep)) == rows(df)
 
 
+def test_compressed_export_reads_back_the_same(spark, scratch):
+    # Made-up rows, one with a line break in a field.
+    df = spark.createDataFrame([(i, "ann", "line\nbreak" if i == 3 else "C1", None) for i in range(2000)], S.CHECKS)
+    sizes = {}
+    for how in ("none", "gzip"):
+        csv_io.export_csv_table(df, f"{scratch}/{how}", compression=how)
+        assert rows(csv_io.read_csv_table(spark, "checks", f"{scratch}/{how}")) == rows(df)
+        sizes[how] = sum(f.stat().st_size for f in pathlib.Path(f"{scratch}/{how}").glob("part-*"))
+    assert sizes["gzip"] * 2 < sizes["none"]
+
+
 def test_export_never_overwrites(spark, scratch):
     df = spark.createDataFrame([(1, "a", "b", None)], S.CHECKS)
     csv_io.export_csv_table(df, f"{scratch}/t")
