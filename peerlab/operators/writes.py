@@ -152,7 +152,7 @@ def record_p2p_reviews_as_coded(commands: DataFrame, checks: DataFrame, max_chec
     d = cut_lineage(d.withColumn("check_id", F.coalesce("start_id", "stored_id")).drop("start", "opened_by", "start_id", "stored_id")
                     .withColumn("accepted", F.col("check_id").isNotNull())
                     .withColumn("reason", F.when(F.col("accepted"), F.lit(None).cast("string"))
-                                .otherwise(F.lit("no_check"))))
+                                .otherwise(F.lit("no_check"))), "zstd")
     starts = d.where(is_start)
     new_p2p = (_new_event_rows(d.where("accepted").select("seq", "check_id", "checker", "status", "time"),
                                max_p2p_id, block_size)
