@@ -104,19 +104,20 @@ def start_review_events(p2p_commands: DataFrame, verter_commands: DataFrame, sto
     def apply(batch: DataFrame, batch_id: int) -> None:
         ids = store.version("ids", store.latest_before("ids", batch_id)).first()
         opened = store.version("open_reviews", store.latest_before("open_reviews", batch_id))
-        batch = cut_lineage(batch)
+        batch = cut_lineage(batch, "zstd")
         reviews = writes.record_p2p_reviews(batch.where(F.col("kind") == "p2p"), opened,
                                             int(ids["checks"]), int(ids["p2p"]))
         autotests = writes.record_autotests_against(batch.where(F.col("kind") == "verter"), targets,
                                                     int(ids["verter"]))
-        tests = cut_lineage(autotests.new_verter)
         decisions = autotests.decisions
+        # New ids follow the highest one without gaps.
+        started, events = reviews.judged.where("accepted").agg(F.count_if(F.col("status") == "Start"), F.count(F.lit(1))).first()
+        tested = autotests.judged.where("accepted").count()
         store.write_all({
-            "checks": reviews.new_checks, "p2p": reviews.new_p2p, "verter": tests, "open_reviews": reviews.open_reviews,
+            "checks": reviews.new_checks, "p2p": reviews.new_p2p, "verter": autotests.new_verter, "open_reviews": reviews.open_reviews,
             "decisions": reviews.decisions.select(F.lit("p2p").alias("kind"), "*")
             .unionByName(decisions.select(F.lit("verter").alias("kind"), "*")),
-            "ids": _ids_row(spark, max(int(ids["checks"]), writes.max_id(reviews.new_checks)),
-                            max(int(ids["p2p"]), writes.max_id(reviews.new_p2p)), max(int(ids["verter"]), writes.max_id(tests)))}, batch_id)
+            "ids": _ids_row(spark, int(ids["checks"]) + started, int(ids["p2p"]) + events, int(ids["verter"]) + tested)}, batch_id)
 
     commands = p2p_part.unionByName(verter_part)
     return start_stream(commands, checkpoint, apply, mode="append", available_now=available_now)
