@@ -45,9 +45,12 @@ def points_change(transferred_points: DataFrame) -> DataFrame:
             .orderBy(F.desc("points_change"), "peer"))
 
 
-def points_change_from_net(transferred_points: DataFrame) -> DataFrame:
-    """Points change computed from the non-negative net transfers between two peers."""
-    net = (net_transfers(transferred_points)
+def points_change_from_net(transferred_points: DataFrame, transfers: DataFrame | None = None) -> DataFrame:
+    """Points change computed from the non-negative net transfers between two peers.
+
+    ``transfers`` may hold the ledger's net transfers if they are known already.
+    """
+    net = ((transfers or net_transfers(transferred_points))
            .where((F.col("points_amount") >= 0) & (F.col("peer1") != F.col("peer2"))))
     moves = _credits_and_debits(net, "peer2", "peer1", "points_amount")
     return (moves.groupBy("peer").agg(F.sum("delta").alias("points_change"))

@@ -16,8 +16,8 @@ from peerlab.operators.outcomes import check_outcomes, task_blocks
 
 def _check_keys(checks: DataFrame, *columns: str) -> DataFrame:
     """Distinct checks rows as ``check_id`` plus only the ``columns`` a report uses,
-    so the scan reads no other column."""
-    return checks.select(F.col("id").alias("check_id"), *(columns or ("peer", "task", "date"))).distinct()
+    so the scan reads no other column. One exchange serves the removal of repeated rows and joins by check."""
+    return checks.select(F.col("id").alias("check_id"), *(columns or ("peer", "task", "date"))).repartition("check_id").distinct()
 
 
 def passed_tasks_xp(xp: DataFrame, checks: DataFrame, peers: DataFrame) -> DataFrame:
@@ -44,16 +44,16 @@ def _first_passes(outcomes: DataFrame) -> DataFrame:
 
 
 def block_finishers(checks: DataFrame, tasks: DataFrame, p2p: DataFrame, verter: DataFrame,
-                    block: str = "C") -> DataFrame:
+                    block: str = "C", outcomes: DataFrame | None = None) -> DataFrame:
     """Peers who passed every task of ``block``, with the day they completed it.
 
     Relational division: count each peer's passed block tasks and compare with
-    the block's size, joined on the block name.
+    the block's size, joined on the block name. ``outcomes`` may hold the checks' outcomes if they are known already.
     """
     in_block = (task_blocks(tasks).where(F.col("block") == F.lit(block))
                 .select(F.col("title").alias("task"), "block").distinct())
     size = in_block.groupBy("block").agg(F.count(F.lit(1)).alias("size"))
-    done = (_first_passes(check_outcomes(checks, p2p, verter)).join(in_block, "task")
+    done = (_first_passes(outcomes or check_outcomes(checks, p2p, verter)).join(in_block, "task")
             .groupBy("peer", "block")
             .agg(F.count(F.lit(1)).alias("passed"), F.max("first_pass").alias("day")))
     return (done.join(size, "block").where(F.col("passed") == F.col("size"))
@@ -128,9 +128,14 @@ def _on_birthday(dated: DataFrame, peers: DataFrame) -> DataFrame:
             .join(born, ["peer", "m", "d"]))
 
 
-def birthday_checks(peers: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame) -> DataFrame:
-    """Percent of peers who passed, and who failed, a check on their birthday."""
-    o = _on_birthday(check_outcomes(checks, p2p, verter), peers)
+def birthday_checks(peers: DataFrame, checks: DataFrame, p2p: DataFrame, verter: DataFrame,
+                    outcomes: DataFrame | None = None) -> DataFrame:
+    """Percent of peers who passed, and who failed, a check on their birthday.
+
+    ``outcomes`` may hold the checks' outcomes if they are known already.
+    """
+    decided = (outcomes or check_outcomes(checks, p2p, verter)).where(F.col("outcome") != "Pending")
+    o = _on_birthday(decided.select("peer", "date", "outcome"), peers)
     per_peer = (o.groupBy("peer")
                 .agg(F.bool_or(F.col("outcome") == "Success").alias("ok"),
                      F.bool_or(F.col("outcome") == "Failure").alias("bad")))
@@ -170,7 +175,8 @@ def passed_two_not_third(xp: DataFrame, checks: DataFrame, task1: str = "C2_text
 
 
 def lucky_days(checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFrame,
-               tasks: DataFrame, n: int = 3, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+               tasks: DataFrame, n: int = 3, block_size: int = DEFAULT_BLOCK,
+               outcomes: DataFrame | None = None) -> DataFrame:
     """Days with at least ``n`` consecutive successful checks at 80% or more of max XP.
 
     Gaps and islands without a window per day. In the global order
@@ -178,18 +184,18 @@ def lucky_days(checks: DataFrame, p2p: DataFrame, verter: DataFrame, xp: DataFra
     every run of qualifying checks its own number, so runs are counted per
     (date, number). The running count is taken in blocks of about ``block_size``
     checks (``functions.ordering``), so even a day or an hour holding most checks
-    is spread over many tasks.
+    is spread over many tasks. ``outcomes`` may hold the checks' outcomes if they are known already.
     """
-    decided = (check_outcomes(checks, p2p, verter)
+    decided = ((outcomes or check_outcomes(checks, p2p, verter))
                .where(F.col("date").isNotNull() & F.col("start_time").isNotNull()
                       & (F.col("outcome") != "Pending")))
     best = xp.where(F.col("xp_amount").isNotNull()).groupBy("check_id").agg(F.max("xp_amount").alias("best"))
     caps = tasks.select(F.col("title").alias("task"), "max_xp").distinct()
-    rows = decided.join(best, "check_id", "left").join(caps, "task", "left")
-    qualifies = F.coalesce((F.col("outcome") == "Success") & (F.col("best") * 5 >= F.col("max_xp") * 4),
-                           F.lit(False))
     at = (F.unix_date("date").cast("long") * 86400 + seconds_of_day("start_time")).alias("at")
-    marked = rows.select("date", "check_id", at, qualifies.alias("q"),
+    rows = (decided.select("date", "check_id", "task", at, (F.col("outcome") == "Success").alias("passed"))
+            .join(best, "check_id", "left").join(caps, "task", "left"))
+    qualifies = F.coalesce(F.col("passed") & (F.col("best") * 5 >= F.col("max_xp") * 4), F.lit(False))
+    marked = rows.select("date", "check_id", "at", qualifies.alias("q"),
                          F.when(qualifies, 0).otherwise(1).alias("breaks"))
     numbered = running_sum(marked, "at", "breaks", "run", block_size, ["at", "check_id"], places=decided.select(at))
     runs = numbered.where("q").groupBy("date", "run").count()

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlab.functions.iteration import cut_lineage, release
 from peerlab.operators import attendance, curriculum, ledger, reports, social
+from peerlab.operators.outcomes import check_outcomes
 from peerlab.plans.workspace import run_folder
+from peerlab.schemas import TABLES
 from peerlab.sources.store import VersionedStore
 from peerlab.sources.tables import SchoolTables
 
+#: Tables by name, as attributes. ``outcomes`` and ``transfers`` may hold what several reports need, computed once.
+Tables = SimpleNamespace
+
 
 @dataclass
 class ReportParameters:
@@ -32,21 +39,25 @@ class ReportParameters:
     names: list[str] = field(default_factory=list)
 
 
+def _known(tables: SchoolTables | Tables, name: str) -> DataFrame | None:
+    return getattr(tables, name, None)
+
+
 #: Each report as a function of the tables and the parameters, in their documented order.
-REPORTS: dict[str, Callable[[SchoolTables, ReportParameters], DataFrame]] = {
+REPORTS: dict[str, Callable[[SchoolTables | Tables, ReportParameters], DataFrame]] = {
     "net_transfers": lambda t, p: ledger.net_transfers(t.transferred_points),
     "passed_tasks_xp": lambda t, p: reports.passed_tasks_xp(t.xp, t.checks, t.peers),
     "stayed_all_day": lambda t, p: attendance.stayed_all_day(t.time_tracking, p.day),
     "points_change": lambda t, p: ledger.points_change(t.transferred_points),
-    "points_change_from_net": lambda t, p: ledger.points_change_from_net(t.transferred_points),
+    "points_change_from_net": lambda t, p: ledger.points_change_from_net(t.transferred_points, _known(t, "transfers")),
     "top_task_per_day": lambda t, p: reports.top_task_per_day(t.checks),
-    "block_finishers": lambda t, p: reports.block_finishers(t.checks, t.tasks, t.p2p, t.verter, p.block),
+    "block_finishers": lambda t, p: reports.block_finishers(t.checks, t.tasks, t.p2p, t.verter, p.block, _known(t, "outcomes")),
     "recommended_reviewer": lambda t, p: social.recommended_reviewer(t.friends, t.recommendations),
     "block_participation": lambda t, p: reports.block_participation(t.peers, t.checks, p.block1, p.block2),
-    "birthday_checks": lambda t, p: reports.birthday_checks(t.peers, t.checks, t.p2p, t.verter),
+    "birthday_checks": lambda t, p: reports.birthday_checks(t.peers, t.checks, t.p2p, t.verter, _known(t, "outcomes")),
     "passed_two_not_third": lambda t, p: reports.passed_two_not_third(t.xp, t.checks, p.task1, p.task2, p.task3),
     "prerequisite_depth": lambda t, p: curriculum.prerequisite_depth(t.tasks),
-    "lucky_days": lambda t, p: reports.lucky_days(t.checks, t.p2p, t.verter, t.xp, t.tasks, p.lucky_n),
+    "lucky_days": lambda t, p: reports.lucky_days(t.checks, t.p2p, t.verter, t.xp, t.tasks, p.lucky_n, outcomes=_known(t, "outcomes")),
     "top_xp_peer": lambda t, p: reports.top_xp_peer(t.xp, t.checks),
     "early_arrivers": lambda t, p: attendance.early_arrivers(t.time_tracking, p.early_time, p.early_m),
     "frequent_leavers": lambda t, p: attendance.frequent_leavers(t.time_tracking, p.leave_n, p.leave_m, p.as_of),
@@ -54,9 +65,16 @@ REPORTS: dict[str, Callable[[SchoolTables, ReportParameters], DataFrame]] = {
 }
 
 
-def publish_tables(tables: SchoolTables, store: VersionedStore, version: int, params: ReportParameters) -> None:
-    """Store every report on ``tables`` as ``version`` of a table named after it."""
-    store.write_all({name: report(tables, params) for name, report in REPORTS.items()}, version)
+def publish_tables(tables: SchoolTables | Tables, store: VersionedStore, version: int, params: ReportParameters) -> None:
+    """Store every report on ``tables`` as ``version`` of a table named after it.
+
+    Outcomes of checks and net transfers, which several reports need, are computed once.
+    """
+    shared = {"outcomes": cut_lineage(check_outcomes(tables.checks, tables.p2p, tables.verter), "zstd"),
+              "transfers": cut_lineage(ledger.net_transfers(tables.transferred_points), "zstd")}
+    known = Tables(**{name: getattr(tables, name) for name in TABLES}, **shared)
+    store.write_all({name: report(known, params) for name, report in REPORTS.items()}, version)
+    release(*shared.values())
 
 
 def publish_reports(spark: SparkSession, root: str, store: VersionedStore, version: int,

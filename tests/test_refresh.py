@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 from peerlab import schemas as S
+from peerlab.operators import reports
 from peerlab.plans.publish import REPORTS, ReportParameters, publish_tables
 from peerlab.plans.refresh import Tables, refresh_reports
 from peerlab.sources.store import VersionedStore
@@ -31,6 +32,25 @@ def test_refreshed_reports_equal_those_of_all_rows(spark, data_dir, scratch):
     assert {tuple(r) for r in again} == {(name, want[name].total(), 0, 0) for name in REPORTS}
 
 
+def test_reports_share_outcomes_and_transfers(spark, scratch, monkeypatch):
+    def computed_again(*tables):
+        raise AssertionError("a report computes what is known already")
+
+    monkeypatch.setattr(reports, "check_outcomes", computed_again)
+    ledger_rows = [(1, "ann", "bob", 2), (2, "bob", "ann", 1)]
+    tables = {name: spark.createDataFrame([], schema) for name, schema in S.SCHEMAS.items()}
+    tables |= {"peers": spark.createDataFrame([("ann", dt.date(2000, 3, 1)), ("bob", None)], S.PEERS),
+               "tasks": spark.createDataFrame([("C1", None, 100)], S.TASKS),
+               "checks": spark.createDataFrame([(1, "ann", "C1", dt.date(2024, 3, 1))], S.CHECKS),
+               "p2p": spark.createDataFrame([(1, 1, "bob", "Start", "10:00:00"), (2, 1, "bob", "Success", "10:30:00")], S.P2P),
+               "transferred_points": spark.createDataFrame(ledger_rows, S.TRANSFERRED_POINTS)}
+    store = VersionedStore(spark, scratch)
+    publish_tables(Tables(**tables), store, 1, ReportParameters())
+    found = contents(store)
+    assert found["block_finishers"] == {("ann", dt.date(2024, 3, 1)): 1} and found["birthday_checks"] == {(50, 0): 1}
+    assert found["points_change_from_net"] == {("ann", 1): 1, ("bob", -1): 1}
+
+
 def test_results_that_new_rows_cannot_change_stay_as_stored(spark, scratch):
     tables = {name: spark.createDataFrame([], schema) for name, schema in S.SCHEMAS.items()}
     tables["transferred_points"] = spark.createDataFrame([(1, "ann", "bob", 2), (2, "cat", "dan", 1)], S.TRANSFERRED_POINTS)
