@@ -46,7 +46,10 @@ def test_reports_share_outcomes_and_transfers(spark, scratch, monkeypatch):
                "transferred_points": spark.createDataFrame(ledger_rows, S.TRANSFERRED_POINTS)}
     store = VersionedStore(spark, scratch)
     publish_tables(Tables(**tables), store, 1, ReportParameters())
+    late = {"p2p": spark.createDataFrame([(3, 1, "bob", "Failure", "11:00:00")], S.P2P)}
     found = contents(store)
+    refresh_reports(tables, late, store, 2)
+    assert contents(store)["birthday_checks"] == {(0, 50): 1} and not contents(store)["block_finishers"]
     assert found["block_finishers"] == {("ann", dt.date(2024, 3, 1)): 1} and found["birthday_checks"] == {(50, 0): 1}
     assert found["points_change_from_net"] == {("ann", 1): 1, ("bob", -1): 1}
 
