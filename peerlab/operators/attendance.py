@@ -31,7 +31,7 @@ def door_passes(time_tracking: DataFrame, shares: int = 1000, task_rows: int = T
     the day, the more passes the more parts. There are fewer than ``shares`` of them with
     at most twice as many parts, which bounds both broadcasts at any size of the log. They are looked for
     only among rows that share the hash of a busy one, so no task holds all peer-days. One
-    exchange serves the removal of repeated rows and the window, with about ``task_rows`` rows in a task.
+    exchange serves the removal of repeated rows and the window, with about ``task_rows`` rows in a task, and a task per core at least.
     ``part`` is the part of the peer-day that the row is in.
     """
     day = ["peer", "date"]
@@ -47,7 +47,8 @@ def door_passes(time_tracking: DataFrame, shares: int = 1000, task_rows: int = T
     following = (passes.join(busy, day).groupBy(*day, part.alias("part")).agg(F.min(F.struct("time", "id", "state")).alias("head"))
                  .select(*day, "part", F.lead("head").over(Window.partitionBy(*day).orderBy("part")).alias("later")))
     within = Window.partitionBy(*day, "part").orderBy("time", "id")
-    return (parted.repartition(tasks_for(rows, task_rows), *day, "part").distinct()
+    tasks = max(tasks_for(rows, task_rows), time_tracking.sparkSession.sparkContext.defaultParallelism)
+    return (parted.repartition(tasks, *day, "part").distinct()
             .withColumn("next", F.lead(F.struct("time", "state")).over(within))
             .join(F.broadcast(following), [*day, "part"], "left")
             .select(*time_tracking.columns, F.coalesce("next.time", "later.time").alias("next_time"),
